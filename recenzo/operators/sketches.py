@@ -1,0 +1,63 @@
+"""Heavy hitters with a bounded error and bounded memory (Misra-Gries).
+
+Every partition keeps at most ``k`` counters. When a batch pushes it past
+``k``, the ``(k+1)``-th largest counter is subtracted from all counters and
+non-positive ones are dropped; each such cut removes at least ``k+1`` times
+its size from the total, so a value's count is underestimated by at most
+``rows / (k+1)`` of that partition. Partition summaries are summed with an
+ordinary (partial-aggregated) ``groupBy``, which keeps the total error below
+``N / (k+1)`` for ``N`` rows, and every value whose true count exceeds that
+bound survives. Python sees Arrow batches of one column, never single rows,
+and only ``k`` rows per partition are shuffled.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Python tasks carry this module's code with them, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SCHEMA = "value string, estimate long, rows long"
+
+
+def _reduce(counts: dict, k: int) -> dict:
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counts.items() if c > cut}
+
+
+def _summaries(k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        rows = 0
+        for batch in batches:
+            column = batch["value"].dropna()
+            rows += len(column)
+            for value, n in column.value_counts(sort=False).items():
+                counts[value] = counts.get(value, 0) + int(n)
+            counts = _reduce(counts, k)
+        out = pd.DataFrame({"value": list(counts), "estimate": list(counts.values()), "rows": 0})
+        total = pd.DataFrame({"value": [None], "estimate": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True).astype({"estimate": "int64", "rows": "int64"})
+
+    return summarize
+
+
+def heavy_hitter_counts(df: DataFrame, column: str, k: int) -> DataFrame:
+    """``(value, estimate, rows)``: merged sketch rows plus one null-value row holding the total."""
+    summaries = df.select(F.col(column).alias("value")).mapInPandas(_summaries(k), _SCHEMA)
+    return summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"), F.sum("rows").alias("rows"))
+
+
+def error_bound(k: int) -> float:
+    """Largest underestimate, as a share of all rows."""
+    return 1.0 / (k + 1)
