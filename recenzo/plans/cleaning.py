@@ -183,12 +183,21 @@ def run_cleaning_job(spark: SparkSession, catalog: DataFrame, output_dir: str |
     observed = screened.observe(observation, *funnel_counts_from_reason())
     observed.write.mode("overwrite").partitionBy(OUTCOME_COLUMN).parquet(output_dir)
     funnel = dict(observation.get)
+    log_funnel(funnel)
+    return CleaningRun(spark, output_dir, list(working.columns), funnel)
+
+
+def log_funnel(funnel: dict) -> None:
     log.info(
         "screening: %(input_rows)d rows in; %(passed_role)d passed and %(failed_role)d failed the role rule; "
         "%(passed_genre)d passed and %(failed_genre)d failed the genre rule; %(rejected)d rejected",
         funnel,
     )
-    return CleaningRun(spark, output_dir, list(working.columns), funnel)
+
+
+def funnel_of_written(table: DataFrame) -> dict:
+    """The six screening counts of a written outcome table (reads one column)."""
+    return table.agg(*funnel_counts_from_reason()).first().asDict()
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
