@@ -13,13 +13,14 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Python tasks carry this module's code with them, so executors need not have
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC form; null stays null."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
@@ -30,7 +31,7 @@ def _fold(v: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def strip_diacritics(values: pd.Series) -> pd.Series:
     """Letters without their combining marks (``Ž`` -> ``Z``); null stays null."""
     return values.map(lambda v: _fold(v) if isinstance(v, str) else None)
