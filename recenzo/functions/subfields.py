@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recenzo.functions.text import NON_WS_DOLLAR, WS, col_of
+from recenzo.functions.text import NON_WS_DOLLAR, WS, col_of, sql_name, sql_string
 
 # A marker and its value with the surrounding white space left outside the
 # value group; a blank value does not match at all, so it never wins.
@@ -29,8 +29,14 @@ def code_pattern(code: str) -> str:
 
 
 def subfield(cell: Column | str, code: str) -> Column:
-    """Last non-blank stripped value of ``code`` in a packed cell, else null."""
-    values = F.regexp_extract_all(col_of(cell), F.lit(code_pattern(code)), 1)
+    """Last non-blank stripped value of ``code`` in a packed cell, else null.
+
+    On a column name the expression is written as SQL text, one call into
+    the JVM for each of the many subfields a working table extracts.
+    """
+    if isinstance(cell, str):
+        return F.expr(f"try_element_at(regexp_extract_all({sql_name(cell)}, {sql_string(code_pattern(code))}, 1), -1)")
+    values = F.regexp_extract_all(cell, F.lit(code_pattern(code)), 1)
     return F.try_element_at(values, F.lit(-1))
 
 

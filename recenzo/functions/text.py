@@ -29,10 +29,45 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal.
+
+    Text with a backslash (regular expressions) is written as a raw literal,
+    so it reads the same whatever the session's escaping setting.
+    """
+    if "'" not in value:
+        return ("r'" if "\\" in value else "'") + value + "'"
+    if "\\" in value:
+        raise ValueError(f"cannot quote text holding both a quote and a backslash: {value!r}")
+    return '"' + value + '"' if '"' not in value else "'" + value.replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_values(c: Column | str, values: Iterable[str]) -> Column:
+    """``c IN (values)`` for a constant list; null when ``c`` is null.
+
+    The list is written as SQL text, so building it costs one call into the
+    JVM rather than one per value (``isin`` with 50 values costs 100 ms of
+    planning). On a column name it is a plain ``IN``, which Catalyst turns
+    into a hash-set lookup; on an expression it is ``array_contains`` over
+    a literal array.
+    """
+    listed = ", ".join(sql_string(v) for v in values)
+    if isinstance(c, str):
+        return F.expr(f"{sql_name(c)} IN ({listed})")
+    return F.array_contains(F.expr(f"array({listed})"), c)
+
+
 def null_tokens(c: Column | str, tokens: Iterable[str] = config.MISSING_TOKENS) -> Column:
     """Null when the whole cell is a missing-value marker, else the cell."""
-    c = col_of(c)
-    return F.when(~c.isin(*tokens), c)
+    if isinstance(c, str):
+        listed = ", ".join(sql_string(v) for v in tokens)
+        return F.expr(f"CASE WHEN NOT {sql_name(c)} IN ({listed}) THEN {sql_name(c)} END")
+    return F.when(~in_values(c, tokens), c)
 
 
 def strip_ws(c: Column | str) -> Column:

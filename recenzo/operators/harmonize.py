@@ -51,7 +51,7 @@ def publisher_step(env: Env) -> Env:
 def review_type_step(env: Env, genres=config.LITERATURE_GENRES) -> Env:
     """Literature genres become one literature type; other genres name themselves."""
     genre = env["prieksmets_zanrs_655_a"]
-    return {**env, "recenzijas_tips": F.when(genre.isin(*genres), F.lit(config.LITERATURE_TYPE)).otherwise(genre)}
+    return {**env, "recenzijas_tips": F.when(T.in_values(genre, genres), F.lit(config.LITERATURE_TYPE)).otherwise(genre)}
 
 
 HARMONIZE_STEPS = (book_fields_step, work_author_step, work_title_step, publisher_step, review_type_step)

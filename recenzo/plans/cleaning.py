@@ -93,7 +93,7 @@ def analysis_view(clean: DataFrame) -> DataFrame:
     cols = []
     for f in clean.schema.fields:
         if f.dataType.simpleString() == "string":
-            cols.append(null_tokens(F.col(f.name)).alias(f.name))
+            cols.append(null_tokens(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name))
     view = clean.select(*cols)

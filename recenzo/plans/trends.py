@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recenzo import config
+from recenzo.functions.text import in_values
 from recenzo.operators.ranking import add_position
 from recenzo.plans.cleaning import analysis_view, load_clean
 from recenzo.sources.storage import new_output_dir
@@ -35,7 +36,7 @@ def review_type_counts(clean: DataFrame) -> DataFrame:
 
 def keep_review_types(clean: DataFrame, types: Sequence[str] = config.CHARTED_TYPES) -> DataFrame:
     """Clean rows whose type is one of ``types`` (exact match; null never matches)."""
-    return clean.filter(F.col(TYPE).isin(*types))
+    return clean.filter(in_values(TYPE, types))
 
 
 def yearly_counts(clean: DataFrame, types: Sequence[str] = config.CHARTED_TYPES) -> DataFrame:

@@ -24,6 +24,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    The text rules are CPU-bound regular expressions. A large table arrives
+    in many file splits and is left as it is (no shuffle is added); only a
+    table small enough to sit in fewer splits than there are cores (one
+    Parquet row group, say) is dealt out round-robin, which costs one cheap
+    shuffle of that small table and lets every core share the regex work.
+
+    Catalyst moves deterministic filters below a repartition, which would
+    put the screening regexes back into the single scan task. Each column
+    is therefore passed through a test on the partition id: the values are
+    unchanged, but the test is non-deterministic, so nothing above it is
+    moved below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    dealt = df.repartition(cores)
+    here = F.spark_partition_id() >= 0
+    return dealt.select(*[F.when(here, F.col(c)).alias(c) for c in dealt.columns])
+
+
+def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows feed the per-row text work; see :func:`spread`."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def apply_missing_tokens(df: DataFrame) -> DataFrame:
     """Turn whole-cell missing-value markers into null in every string column.
 
@@ -33,7 +61,7 @@ def apply_missing_tokens(df: DataFrame) -> DataFrame:
     """
     return df.select(
         *[
-            null_tokens(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+            null_tokens(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
             for f in df.schema.fields
         ]
     )
@@ -41,4 +69,4 @@ def apply_missing_tokens(df: DataFrame) -> DataFrame:
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalogue records with missing-value markers as null."""
-    return apply_missing_tokens(read_table(spark, data_dir, "catalog_records"))
+    return apply_missing_tokens(read_spread_table(spark, data_dir, "catalog_records"))
