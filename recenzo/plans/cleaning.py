@@ -209,3 +209,8 @@ def collect_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected working rows of ``catalog_records`` with ``filter_reason``."""
     return load_rejects(spark, data_dir)
 
+
+
+# Reference SQL (DuckDB) for the clean table, over the stage ``clean`` of
+# recenzo.plans.reference_sql, which states the whole job in SQL.
+CLEAN_REVIEWS_SQL = "SELECT * FROM clean"

@@ -182,3 +182,62 @@ def reviewed_work_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_missing_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_work(load_clean(spark, data_dir))
+
+
+# --- reference SQL (DuckDB, over the stages of recenzo.plans.reference_sql) --
+
+_MENTIONS_SQL = (
+    "SELECT record_id, row_number() OVER () AS row_no, list_filter(["
+    + ", ".join(f"{{'field': '{c}', 'person': {c}}}" for c in config.PERSON_NAME_COLUMNS)
+    + "], lambda e: e.person IS NOT NULL AND e.person <> '') AS kept FROM clean"
+)
+PERSONS_EXPLODED_SQL = f"""
+SELECT record_id, CAST(i AS INTEGER) AS position, kept[i].field AS field, kept[i].person AS person
+FROM (SELECT record_id, kept, unnest(generate_series(1, len(kept))) AS i FROM ({_MENTIONS_SQL}))
+"""
+REVIEWS_PER_PERSON_SQL = f"""
+SELECT person, count(DISTINCT row_no) AS reviews, count(*) AS mentions
+FROM (SELECT row_no, kept[i].person AS person
+      FROM (SELECT row_no, kept, unnest(generate_series(1, len(kept))) AS i FROM ({_MENTIONS_SQL})))
+GROUP BY person
+"""
+REVIEWER_YEARLY_ACTIVITY_SQL = """
+SELECT autors_100_a AS reviewer, gads, count(*) AS reviews FROM analysis
+WHERE autors_100_a IS NOT NULL GROUP BY autors_100_a, gads
+"""
+DIRECTOR_REVIEW_COUNTS_SQL = """
+SELECT director, reviews, CAST(row_number() OVER (ORDER BY reviews DESC, director) AS INTEGER) AS rank
+FROM (SELECT director, count(*) AS reviews
+      FROM (SELECT DISTINCT row_no, unnest(string_split(directors, ', ')) AS director
+            FROM (SELECT row_number() OVER () AS row_no, directors FROM review_steps
+                  WHERE directors IS NOT NULL))
+      WHERE director <> '' GROUP BY director)
+"""
+
+
+def _ranked_sql(column: str, name: str) -> str:
+    return f"""
+SELECT {name}, reviews, CAST(row_number() OVER (ORDER BY reviews DESC, {name}) AS INTEGER) AS rank
+FROM (SELECT {column} AS {name}, count(*) AS reviews FROM analysis
+      WHERE {column} IS NOT NULL GROUP BY {column})
+"""
+
+
+PUBLISHER_REVIEW_COUNTS_SQL = _ranked_sql("publicetajs_vai_institucija", "publicetajs_vai_institucija")
+PERIODICAL_REVIEW_COUNTS_SQL = _ranked_sql(PERIODICAL, "periodical")
+REVIEW_TYPE_BY_PERIODICAL_SQL = f"""
+SELECT {PERIODICAL} AS periodical, recenzijas_tips, count(*) AS reviews FROM analysis
+WHERE {PERIODICAL} IS NOT NULL AND recenzijas_tips IS NOT NULL
+GROUP BY {PERIODICAL}, recenzijas_tips
+"""
+REVIEWED_WORK_CATALOG_SQL = """
+SELECT recenzetais_darbs, recenzeta_darba_autors, count(*) AS reviews,
+       min(gads) AS first_year, max(gads) AS last_year,
+       list_sort(coalesce(list(DISTINCT recenzijas_tips) FILTER (WHERE recenzijas_tips IS NOT NULL), [])) AS types
+FROM analysis WHERE recenzetais_darbs IS NOT NULL
+GROUP BY recenzetais_darbs, recenzeta_darba_autors
+"""
+REVIEWS_MISSING_WORK_SQL = """
+SELECT record_id, raksta_nosaukums_245_ab, recenzetais_izdevums_500_a, recenzijas_tips FROM clean
+WHERE recenzetais_darbs IS NULL OR recenzetais_darbs = ''
+"""

@@ -86,3 +86,30 @@ def resolve_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_review_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir, "recenzijas_tips")
+
+
+# --- reference SQL (DuckDB, over the stage review_steps of recenzo.plans.reference_sql) --
+
+
+def _step_sql(*columns: str) -> str:
+    return "SELECT record_id, " + ", ".join(columns) + " FROM review_steps"
+
+
+NORMALIZE_PERSON_NAMES_SQL = _step_sql(*[f"n_{c} AS {c}" for c in config.PERSON_NAME_COLUMNS])
+COLLECT_PERSONS_SQL = _step_sql("visas_personas")
+BUILD_FULL_TITLE_SQL = _step_sql("raksta_nosaukums_245_ab")
+STRIP_HEADING_PERIODS_SQL = _step_sql(
+    "genre_clean AS prieksmets_zanrs_655_a", "institution_clean AS prieksmets_institucija_610_a"
+)
+TRIM_TITLE_SQL = _step_sql("title_trimmed AS raksta_nosaukums_245_a")
+ALIAS_INSTITUTION_SQL = _step_sql("institution_final AS prieksmets_institucija_610_a")
+EXTRACT_DIRECTORS_SQL = _step_sql("directors")
+EXTRACT_QUOTED_TITLE_SQL = _step_sql("quoted_title")
+EXTRACT_NOTE_AUTHOR_SQL = _step_sql("note_author")
+EXTRACT_NOTE_TITLE_SQL = _step_sql("note_title")
+EXTRACT_NOTE_PUBLISHER_SQL = _step_sql("note_publisher")
+RESOLVE_BOOK_FIELDS_SQL = _step_sql("book_author", "book_title", "book_publisher")
+RESOLVE_WORK_AUTHOR_SQL = _step_sql("recenzeta_darba_autors")
+RESOLVE_WORK_TITLE_SQL = _step_sql("recenzetais_darbs")
+RESOLVE_PUBLISHER_SQL = _step_sql("publicetajs_vai_institucija")
+CLASSIFY_REVIEW_TYPE_SQL = _step_sql("recenzijas_tips")

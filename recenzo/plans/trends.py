@@ -178,3 +178,63 @@ def sample_reviews(spark: SparkSession, data_dir: str, size: int = 10, seed: int
     return sample_rows(clean, size, seed).select(
         "record_id", "recenzetais_darbs", "publicetajs_vai_institucija", TYPE
     )
+
+
+# --- reference SQL (DuckDB, over the stages of recenzo.plans.reference_sql) --
+
+_CHARTED_SQL = ", ".join("'" + t + "'" for t in config.CHARTED_TYPES)
+
+COUNT_BY_REVIEW_TYPE_SQL = """
+SELECT recenzijas_tips, count(*) AS skaits FROM analysis
+WHERE recenzijas_tips IS NOT NULL GROUP BY recenzijas_tips
+"""
+YEARLY_REVIEW_COUNTS_SQL = f"""
+SELECT gads, count(*) AS skaits, recenzijas_tips FROM analysis
+WHERE recenzijas_tips IN ({_CHARTED_SQL}) AND gads IS NOT NULL
+GROUP BY gads, recenzijas_tips
+"""
+TREND_SINCE_YEAR_SQL = f"SELECT * FROM ({YEARLY_REVIEW_COUNTS_SQL}) WHERE gads >= 2015"
+YEARLY_TYPE_SHARE_SQL = f"""
+SELECT gads, recenzijas_tips, skaits, skaits / sum(skaits) OVER (PARTITION BY gads) AS share
+FROM ({YEARLY_REVIEW_COUNTS_SQL})
+"""
+RANK_REVIEW_TYPES_SQL = f"""
+SELECT recenzijas_tips, skaits,
+       CAST(row_number() OVER (ORDER BY skaits DESC, recenzijas_tips) AS INTEGER) AS position
+FROM ({COUNT_BY_REVIEW_TYPE_SQL})
+"""
+VALUE_FREQUENCIES_SQL = """
+SELECT value, n, CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS position
+FROM (SELECT recenzetais_darbs AS value, count(*) AS n FROM analysis
+      WHERE recenzetais_darbs IS NOT NULL GROUP BY recenzetais_darbs)
+"""
+REVIEWS_PER_YEAR_SQL = """
+SELECT gads, count(*) AS reviews, count(*) FILTER (WHERE recenzijas_tips IS NULL) AS untyped
+FROM analysis GROUP BY gads
+"""
+YEARLY_TYPE_CHANGE_SQL = f"""
+SELECT gads, recenzijas_tips, skaits,
+       lag(gads) OVER w AS previous_year,
+       lag(skaits) OVER w AS previous_skaits,
+       skaits - lag(skaits) OVER w AS change
+FROM ({YEARLY_REVIEW_COUNTS_SQL})
+WINDOW w AS (PARTITION BY recenzijas_tips ORDER BY gads)
+"""
+TYPE_RANK_BY_YEAR_SQL = f"""
+SELECT gads, recenzijas_tips, skaits,
+       CAST(row_number() OVER (PARTITION BY gads ORDER BY skaits DESC, recenzijas_tips) AS INTEGER) AS rank
+FROM ({YEARLY_REVIEW_COUNTS_SQL})
+"""
+REVIEW_TREND_REPORT_SQL = f"""
+SELECT y.gads, y.recenzijas_tips, y.skaits,
+       y.skaits / sum(y.skaits) OVER (PARTITION BY y.gads) AS share,
+       r.type_rank
+FROM ({YEARLY_REVIEW_COUNTS_SQL}) y
+JOIN (SELECT recenzijas_tips,
+             CAST(row_number() OVER (ORDER BY sum(skaits) DESC, recenzijas_tips) AS INTEGER) AS type_rank
+      FROM ({YEARLY_REVIEW_COUNTS_SQL}) GROUP BY recenzijas_tips) r
+  USING (recenzijas_tips)
+"""
+FILTER_REVIEW_TYPES_SQL = f"""
+SELECT * EXCLUDE (gads) FROM analysis WHERE recenzijas_tips IN ({_CHARTED_SQL})
+"""
