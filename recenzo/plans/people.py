@@ -103,11 +103,11 @@ def heavy_periodicals(view: DataFrame, min_share: float = 0.01, k: int = 999) ->
     returned, and nothing below ``min_share - 1/(k+1)``.
     """
     merged = materialize(heavy_hitter_counts(view, PERIODICAL, k))
-    total = merged.filter(F.col("value").isNull()).select(F.col("rows").alias("__total"))
-    threshold = (min_share - error_bound(k)) * F.col("__total")
-    # ``total`` is one row.
-    found = merged.filter(F.col("value").isNotNull()).crossJoin(F.broadcast(total))
-    return found.filter(F.col("estimate") >= threshold).select(
+    # The number of rows with a periodical: one number, read from the
+    # checkpointed sketch rows (the null-value row holds it).
+    total = merged.filter(F.col("value").isNull()).agg(F.sum("rows")).first()[0] or 0
+    threshold = (min_share - error_bound(k)) * total
+    return merged.filter(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(threshold))).select(
         F.col("value").alias("periodical"), F.col("estimate").alias("reviews")
     )
 
