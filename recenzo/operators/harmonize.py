@@ -9,7 +9,7 @@ column map of :mod:`recenzo.operators.normalize`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recenzo import config
@@ -19,48 +19,60 @@ from recenzo.operators.normalize import NORMALIZE_STEPS, Env, apply_steps
 
 def book_fields_step(env: Env) -> Env:
     """``book_author``, ``book_title``, ``book_publisher``: the structured field, else the note."""
-    return {
-        **env,
-        "book_author": F.coalesce(T.normalize_name(env["recenzetais_izdevums_787_a"]), env["note_author"]),
-        "book_title": F.coalesce(env["recenzetais_izdevums_787_t"], env["note_title"]),
-        "book_publisher": F.coalesce(env["recenzetais_izdevums_787_d"], env["note_publisher"]),
-    }
+    return env.with_columns(
+        {
+            "book_author": lambda e: F.coalesce(T.normalize_name(e["recenzetais_izdevums_787_a"]), e["note_author"]),
+            "book_title": lambda e: F.coalesce(e["recenzetais_izdevums_787_t"], e["note_title"]),
+            "book_publisher": lambda e: F.coalesce(e["recenzetais_izdevums_787_d"], e["note_publisher"]),
+        }
+    )
 
 
 def work_author_step(env: Env) -> Env:
     """The non-empty book author, else the directors."""
-    return {**env, "recenzeta_darba_autors": F.coalesce(F.nullif(env["book_author"], F.lit("")), env["directors"])}
+    return env.with_columns(
+        {"recenzeta_darba_autors": lambda e: F.coalesce(F.nullif(e["book_author"], F.lit("")), e["directors"])}
+    )
 
 
 def work_title_step(env: Env) -> Env:
     """Non-empty book title, else quoted title, else film title; cut at the first colon."""
-    source = F.coalesce(
-        F.nullif(env["book_title"], F.lit("")),
-        env["quoted_title"],
-        env["recenzeta_filma_vai_izrade_630_a"],
-    )
-    return {**env, "recenzetais_darbs": T.before_first_colon(source)}
+    def title(e: Env) -> Column:
+        source = F.coalesce(
+            F.nullif(e["book_title"], F.lit("")),
+            e["quoted_title"],
+            e["recenzeta_filma_vai_izrade_630_a"],
+        )
+        return T.before_first_colon(source)
+
+    return env.with_columns({"recenzetais_darbs": title})
 
 
 def publisher_step(env: Env) -> Env:
     """Non-empty book publisher, else the cleaned institution; reduced after a colon."""
-    source = F.coalesce(F.nullif(env["book_publisher"], F.lit("")), env["prieksmets_institucija_610_a"])
-    return {**env, "publicetajs_vai_institucija": T.after_first_colon(source)}
+    def publisher(e: Env) -> Column:
+        source = F.coalesce(F.nullif(e["book_publisher"], F.lit("")), e["prieksmets_institucija_610_a"])
+        return T.after_first_colon(source)
+
+    return env.with_columns({"publicetajs_vai_institucija": publisher})
 
 
 def review_type_step(env: Env, genres=config.LITERATURE_GENRES) -> Env:
     """Literature genres become one literature type; other genres name themselves."""
-    genre = env["prieksmets_zanrs_655_a"]
-    return {**env, "recenzijas_tips": F.when(T.in_values(genre, genres), F.lit(config.LITERATURE_TYPE)).otherwise(genre)}
+    def review_type(e: Env) -> Column:
+        genre = e["prieksmets_zanrs_655_a"]
+        return F.when(T.in_values(genre, genres), F.lit(config.LITERATURE_TYPE)).otherwise(genre)
+
+    return env.with_columns({"recenzijas_tips": review_type})
 
 
 HARMONIZE_STEPS = (book_fields_step, work_author_step, work_title_step, publisher_step, review_type_step)
 REVIEW_STEPS = (*NORMALIZE_STEPS, *HARMONIZE_STEPS)
 
 
-def review_rows(df: DataFrame) -> DataFrame:
-    """Screened-in working rows with every normalised, extracted and resolved column."""
-    return apply_steps(df, *REVIEW_STEPS)
+def review_rows(df: DataFrame, columns=None) -> DataFrame:
+    """Screened-in working rows with every normalised, extracted and resolved column (or ``columns``)."""
+    return apply_steps(df, *REVIEW_STEPS, columns=columns)
 
 
 def resolve_book_fields(df: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ The six screening counts are gathered during that same write with
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from recenzo import config
 from recenzo.functions.text import null_tokens, parse_year
 from recenzo.operators.fields import select_analysis_columns
 from recenzo.operators.harmonize import REVIEW_STEPS, review_rows
-from recenzo.operators.normalize import env_of
+from recenzo.operators.normalize import env_of, select_env
 from recenzo.operators.screening import (
     collect_rejects,
     filter_reason,
@@ -50,23 +51,28 @@ def clean_columns(working: DataFrame) -> list[str]:
     return [*working.columns, *config.DERIVED_COLUMNS]
 
 
-def clean_review_rows(working: DataFrame) -> DataFrame:
-    """Clean table from the working table: kept rows, normalised and harmonised."""
+def clean_review_rows(working: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean table from the working table: kept rows, normalised and harmonised.
+
+    ``columns`` keeps only some clean columns (in clean order); only their
+    expressions are built.
+    """
     kept = filter_review_genre(working)
-    return finish_review_rows(kept, working.columns)
+    return finish_review_rows(kept, working.columns, columns)
 
 
-def finish_review_rows(kept: DataFrame, order: list[str]) -> DataFrame:
+def finish_review_rows(kept: DataFrame, order: list[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Normalise and harmonise rows that passed screening; clean column order."""
     env = env_of(kept)
     for step in REVIEW_STEPS:
         env = step(env)
-    return kept.select(*[env[c].alias(c) for c in (*order, *config.DERIVED_COLUMNS)])
+    names = [c for c in (*order, *config.DERIVED_COLUMNS) if columns is None or c in columns]
+    return kept.select(*select_env(env, names))
 
 
-def review_stage_rows(working: DataFrame) -> DataFrame:
-    """Kept rows with every intermediate column (extracted and resolved helpers)."""
-    return review_rows(filter_review_genre(working))
+def review_stage_rows(working: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Kept rows with every intermediate column (extracted and resolved helpers), or ``columns``."""
+    return review_rows(filter_review_genre(working), columns)
 
 
 def load_working(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +80,9 @@ def load_working(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_analysis_columns(read_catalog(spark, data_dir))
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean reviews of the catalogue in ``data_dir`` (lazy; nothing written)."""
-    return clean_review_rows(load_working(spark, data_dir))
+def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean reviews of the catalogue in ``data_dir`` (lazy; nothing written), or some of their columns."""
+    return clean_review_rows(load_working(spark, data_dir), columns)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +102,9 @@ def analysis_view(clean: DataFrame) -> DataFrame:
             cols.append(null_tokens(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name))
-    view = clean.select(*cols)
-    return view.withColumn("gads", parse_year("gads_008"))
+    if "gads_008" in clean.columns:
+        cols.append(parse_year("gads_008").alias("gads"))
+    return clean.select(*cols)
 
 
 # Working columns the normalisation reads, and those it rewrites in place.
@@ -132,8 +139,7 @@ def screened_rows(working: DataFrame) -> DataFrame:
     order = list(working.columns)
     tagged = working.select("*", filter_reason().alias(config.REASON_COLUMN))
     is_clean = F.col(config.REASON_COLUMN).isNull()
-    env = env_of(tagged)
-    env.update({c: F.when(is_clean, env[c]) for c in NORMALIZED_INPUTS})
+    env = env_of(tagged).with_columns({c: (lambda e, c=c: F.when(is_clean, e[c])) for c in NORMALIZED_INPUTS})
     for step in REVIEW_STEPS:
         env = step(env)
     cols = []

@@ -136,52 +136,56 @@ def missing_work(clean: DataFrame) -> DataFrame:
 # --- jobs over a data folder -------------------------------------------------
 
 
-def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis_view(load_clean(spark, data_dir))
+def _view(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return analysis_view(load_clean(spark, data_dir, columns))
 
 
 def persons_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return person_mentions(load_clean(spark, data_dir))
+    return person_mentions(load_clean(spark, data_dir, ("record_id", *config.PERSON_NAME_COLUMNS)))
 
 
 def reviews_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    return person_counts(load_clean(spark, data_dir))
+    return person_counts(load_clean(spark, data_dir, ["visas_personas"]))
 
 
 def reviewer_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviewer_years(_view(spark, data_dir))
+    return reviewer_years(_view(spark, data_dir, "autors_100_a", "gads_008"))
 
 
 def approx_distinct_reviewers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_reviewers_per_year(_view(spark, data_dir))
+    return approx_reviewers_per_year(_view(spark, data_dir, "autors_100_a", "gads_008"))
 
 
 def director_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return director_counts(review_stage_rows(load_working(spark, data_dir))).select("director", "reviews", "rank")
+    return director_counts(review_stage_rows(load_working(spark, data_dir), ["directors"])).select(
+        "director", "reviews", "rank"
+    )
 
 
 def publisher_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_counts(_view(spark, data_dir), "publicetajs_vai_institucija", "publicetajs_vai_institucija")
+    column = "publicetajs_vai_institucija"
+    return ranked_counts(_view(spark, data_dir, column), column, column)
 
 
 def periodical_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranked_counts(_view(spark, data_dir), PERIODICAL, "periodical")
+    return ranked_counts(_view(spark, data_dir, PERIODICAL), PERIODICAL, "periodical")
 
 
 def review_type_by_periodical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_by_periodical(_view(spark, data_dir))
+    return type_by_periodical(_view(spark, data_dir, PERIODICAL, TYPE))
 
 
 def approx_review_counts_by_periodical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heavy_periodicals(_view(spark, data_dir))
+    return heavy_periodicals(_view(spark, data_dir, PERIODICAL))
 
 
 def reviewed_work_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return work_catalog(_view(spark, data_dir))
+    return work_catalog(_view(spark, data_dir, "recenzetais_darbs", "recenzeta_darba_autors", "gads_008", TYPE))
 
 
 def reviews_missing_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missing_work(load_clean(spark, data_dir))
+    columns = ("record_id", "raksta_nosaukums_245_ab", "recenzetais_izdevums_500_a", "recenzetais_darbs", TYPE)
+    return missing_work(load_clean(spark, data_dir, columns))
 
 
 # --- reference SQL (DuckDB, over the stages of recenzo.plans.reference_sql) --

@@ -16,7 +16,7 @@ from recenzo.plans.cleaning import load_working, review_stage_rows
 
 
 def _stage(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return review_stage_rows(load_working(spark, data_dir)).select("record_id", *columns)
+    return review_stage_rows(load_working(spark, data_dir), ["record_id", *columns])
 
 
 def normalize_person_names(spark: SparkSession, data_dir: str) -> DataFrame:

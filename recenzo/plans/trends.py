@@ -24,9 +24,13 @@ from recenzo.sources.storage import new_output_dir
 TYPE = "recenzijas_tips"
 
 
-def clean_for_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean reviews of ``data_dir`` as analysis sees them."""
-    return analysis_view(load_clean(spark, data_dir))
+def clean_for_analysis(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean reviews of ``data_dir`` as analysis sees them (all columns, or ``columns``)."""
+    return analysis_view(load_clean(spark, data_dir, columns))
+
+
+# Clean columns behind the yearly counts.
+YEARLY_COLUMNS = ("gads_008", TYPE)
 
 
 def review_type_counts(clean: DataFrame) -> DataFrame:
@@ -124,11 +128,11 @@ def sample_rows(clean: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
 
 
 def count_by_review_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_type_counts(clean_for_analysis(spark, data_dir))
+    return review_type_counts(clean_for_analysis(spark, data_dir, [TYPE]))
 
 
 def yearly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return yearly_counts(clean_for_analysis(spark, data_dir))
+    return yearly_counts(clean_for_analysis(spark, data_dir, YEARLY_COLUMNS))
 
 
 def filter_review_types(spark: SparkSession, data_dir: str, types: Sequence[str] = config.CHARTED_TYPES) -> DataFrame:
@@ -158,26 +162,24 @@ def yearly_type_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return year_totals(clean_for_analysis(spark, data_dir))
+    return year_totals(clean_for_analysis(spark, data_dir, YEARLY_COLUMNS))
 
 
 def review_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the trend report table and returns it as written."""
-    report = trend_report(clean_for_analysis(spark, data_dir))
+    report = trend_report(clean_for_analysis(spark, data_dir, YEARLY_COLUMNS))
     output_dir = output_dir or new_output_dir(spark, "review_trend_report")
     report.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
 def value_frequencies(spark: SparkSession, data_dir: str, column: str = "recenzetais_darbs") -> DataFrame:
-    return frequencies(clean_for_analysis(spark, data_dir), column)
+    return frequencies(clean_for_analysis(spark, data_dir, [column]), column)
 
 
 def sample_reviews(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 42) -> DataFrame:
-    clean = load_clean(spark, data_dir)
-    return sample_rows(clean, size, seed).select(
-        "record_id", "recenzetais_darbs", "publicetajs_vai_institucija", TYPE
-    )
+    columns = ("record_id", "recenzetais_darbs", "publicetajs_vai_institucija", TYPE)
+    return sample_rows(load_clean(spark, data_dir, columns), size, seed).select(*columns)
 
 
 # --- reference SQL (DuckDB, over the stages of recenzo.plans.reference_sql) --

@@ -119,7 +119,7 @@ def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_count_stream(catalog_stream: DataFrame) -> DataFrame:
     """Running ``(gads, recenzijas_tips, skaits)`` over a stream of raw catalogue rows."""
     working = select_analysis_columns(apply_missing_tokens(catalog_stream))
-    clean = analysis_view(clean_review_rows(working))
+    clean = analysis_view(clean_review_rows(working, ["gads_008", TYPE]))
     return yearly_counts(clean).select("gads", TYPE, "skaits")
 
 
