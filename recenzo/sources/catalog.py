@@ -39,10 +39,20 @@ def spread(df: DataFrame) -> DataFrame:
     unchanged, but the test is non-deterministic, so nothing above it is
     moved below the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    dealt = df.repartition(cores)
+    return deal_out(df) if too_few_splits(df) else df
+
+
+def too_few_splits(df: DataFrame) -> bool:
+    """True when a batch scan yields fewer splits than the session has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def deal_out(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over all cores, keeping later work above the exchange.
+
+    Works on batch and streaming frames alike; see :func:`spread`.
+    """
+    dealt = df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     here = F.spark_partition_id() >= 0
     return dealt.select(*[F.when(here, F.col(c)).alias(c) for c in dealt.columns])
 
