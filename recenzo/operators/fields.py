@@ -9,7 +9,7 @@ which is a partial-aggregated ``distinct`` over at most 17 x 36 keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,28 +102,42 @@ def pass_through_columns(columns: Sequence[str]) -> list[str]:
     return sorted((c for c in columns if c not in skip), key=_label)
 
 
-def analysis_subfield_columns(df: DataFrame) -> list[Column]:
-    """The 50 allow-listed subfields; a missing field gives a null column."""
+def analysis_subfield_columns(df: DataFrame, only: Collection[str] | None = None) -> list[Column]:
+    """The 50 allow-listed subfields (or those in ``only``); a missing field gives a null column."""
     out = []
+    present = set(df.columns)
     for field, code in config.ANALYSIS_SUBFIELDS:
         name = f"{field}_{code}"
-        if field in df.columns:
+        if only is not None and name not in only:
+            continue
+        if field in present:
             out.append(subfield(field, code).alias(name))
         else:
             out.append(F.lit(None).cast("string").alias(name))
     return out
 
 
-def select_analysis_columns(df: DataFrame, keep_other_columns: bool = True) -> DataFrame:
+def select_analysis_columns(
+    df: DataFrame, keep_other_columns: bool = True, only: Collection[str] | None = None
+) -> DataFrame:
     """The working table: 50 subfields, then the pass-through columns.
 
     ``df`` is the raw catalogue with missing-value markers already null.
+    ``only`` keeps just those working columns, in working order.
     """
     for needed in ("autors_100", "prieksmets_zanrs_655"):
         if needed not in df.columns:
             raise ValueError(f"the catalogue has no {needed!r} column; screening needs it")
     others = pass_through_columns(df.columns) if keep_other_columns else []
-    return df.select(*analysis_subfield_columns(df), *others)
+    if only is not None:
+        others = [c for c in others if c in only]
+    return df.select(*analysis_subfield_columns(df, only), *others)
+
+
+def raw_fields_of(working_columns: Collection[str], raw_columns: Sequence[str]) -> list[str]:
+    """Raw catalogue columns the given working columns are read from, in table order."""
+    fields = {f for f, c in config.ANALYSIS_SUBFIELDS if f"{f}_{c}" in working_columns}
+    return [c for c in raw_columns if c in fields or c in working_columns]
 
 
 def working_column_label(name: str) -> str:

@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 
 from recenzo import config
 from recenzo.functions.text import null_tokens, parse_year
-from recenzo.operators.fields import select_analysis_columns
+from recenzo.operators.fields import pass_through_columns, raw_fields_of, select_analysis_columns
 from recenzo.operators.harmonize import REVIEW_STEPS, review_rows
-from recenzo.operators.normalize import env_of, select_env
+from recenzo.operators.normalize import Env, env_of, select_env
 from recenzo.operators.screening import (
+    GENRE_COLUMN,
+    GENRE_SUBDIVISION_COLUMN,
+    ROLE_COLUMN,
     collect_rejects,
     filter_reason,
     filter_review_genre,
     funnel_counts_from_reason,
 )
-from recenzo.sources.catalog import read_catalog
+from recenzo.sources.catalog import read_catalog, read_table
 from recenzo.sources.storage import new_output_dir
 
 log = logging.getLogger(__name__)
@@ -81,8 +84,25 @@ def load_working(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Clean reviews of the catalogue in ``data_dir`` (lazy; nothing written), or some of their columns."""
-    return clean_review_rows(load_working(spark, data_dir), columns)
+    """Clean reviews of the catalogue in ``data_dir`` (lazy; nothing written), or some of their columns.
+
+    With ``columns``, only the subfields and raw fields those columns depend
+    on are extracted: the step expressions are built first over a working
+    table that notes which of its columns they read.
+    """
+    if columns is None:
+        return clean_review_rows(load_working(spark, data_dir))
+    raw_columns = read_table(spark, data_dir, "catalog_records").columns
+    order = [*config.ANALYSIS_COLUMNS, *pass_through_columns(raw_columns)]
+    used = {ROLE_COLUMN, GENRE_COLUMN, GENRE_SUBDIVISION_COLUMN}
+    env = Env({c: (lambda c=c: (used.add(c), F.col(c))[1]) for c in order})
+    for step in REVIEW_STEPS:
+        env = step(env)
+    names = [c for c in (*order, *config.DERIVED_COLUMNS) if c in columns]
+    selected = select_env(env, names)
+    raw = read_catalog(spark, data_dir, raw_fields_of(used, raw_columns))
+    kept = filter_review_genre(select_analysis_columns(raw, only=used))
+    return kept.select(*selected)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

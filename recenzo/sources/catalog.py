@@ -7,6 +7,7 @@ table (a file or a folder of part files).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +78,9 @@ def apply_missing_tokens(df: DataFrame) -> DataFrame:
     )
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw catalogue records with missing-value markers as null."""
-    return apply_missing_tokens(read_spread_table(spark, data_dir, "catalog_records"))
+def read_catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The raw catalogue records with missing-value markers as null (all columns, or ``columns``)."""
+    table = read_table(spark, data_dir, "catalog_records")
+    if columns is not None:
+        table = table.select(*columns)
+    return apply_missing_tokens(spread(table))
