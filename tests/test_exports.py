@@ -133,3 +133,12 @@ def test_tricky_bodies(spark):
     got = read_export_records(files)
     model = model_records([{"file_id": i, "body": b} for i, b in enumerate(bodies)])
     assert as_tuples(got.collect(), got.columns) == as_tuples(model, got.columns)
+
+
+def test_delivered_job_equals_model_over_parsed_files(spark, folder, files):
+    import model
+
+    records = [{k: v for k, v in r.items() if k in config.CATALOG_COLUMNS} for r in model_records(files)]
+    clean, rejects = model.clean_and_rejects(records)
+    got = exports.csv_clean_reviews(spark, folder)
+    assert as_tuples(got.collect(), got.columns) == as_tuples(clean, got.columns)
