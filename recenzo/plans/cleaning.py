@@ -35,7 +35,7 @@ from recenzo.operators.screening import (
     filter_review_genre,
     funnel_counts_from_reason,
 )
-from recenzo.sources.catalog import read_catalog, read_table
+from recenzo.sources.catalog import catalog_view, read_catalog, read_table
 from recenzo.sources.storage import new_output_dir
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,8 @@ def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
     """
     if columns is None:
         return clean_review_rows(load_working(spark, data_dir))
-    raw_columns = read_table(spark, data_dir, "catalog_records").columns
+    table = read_table(spark, data_dir, "catalog_records")
+    raw_columns = table.columns
     order = [*config.ANALYSIS_COLUMNS, *pass_through_columns(raw_columns)]
     used = {ROLE_COLUMN, GENRE_COLUMN, GENRE_SUBDIVISION_COLUMN}
     env = Env({c: (lambda c=c: (used.add(c), F.col(c))[1]) for c in order})
@@ -100,7 +101,7 @@ def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
         env = step(env)
     names = [c for c in (*order, *config.DERIVED_COLUMNS) if c in columns]
     selected = select_env(env, names)
-    raw = read_catalog(spark, data_dir, raw_fields_of(used, raw_columns))
+    raw = catalog_view(table, raw_fields_of(used, raw_columns))
     kept = filter_review_genre(select_analysis_columns(raw, only=used))
     return kept.select(*selected)
 

@@ -80,7 +80,11 @@ def apply_missing_tokens(df: DataFrame) -> DataFrame:
 
 def read_catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The raw catalogue records with missing-value markers as null (all columns, or ``columns``)."""
-    table = read_table(spark, data_dir, "catalog_records")
+    return catalog_view(read_table(spark, data_dir, "catalog_records"), columns)
+
+
+def catalog_view(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """A scanned catalogue table (or ``columns`` of it) spread over the cores, markers as null."""
     if columns is not None:
         table = table.select(*columns)
     return apply_missing_tokens(spread(table))
