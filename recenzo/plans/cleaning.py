@@ -45,15 +45,6 @@ CLEAN = "clean"
 REJECTED = "rejected"
 
 
-def working_columns(working: DataFrame) -> list[str]:
-    return list(working.columns)
-
-
-def clean_columns(working: DataFrame) -> list[str]:
-    """Clean table order: the working columns, then the derived ones."""
-    return [*working.columns, *config.DERIVED_COLUMNS]
-
-
 def clean_review_rows(working: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean table from the working table: kept rows, normalised and harmonised.
 
@@ -232,11 +223,6 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cleaning_job(spark, read_catalog(spark, data_dir)).clean()
 
 
-def collect_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected working rows of ``catalog_records`` with ``filter_reason``."""
-    return load_rejects(spark, data_dir)
-
-
 
 # Reference SQL (DuckDB) for the clean table, over the stage ``clean`` of
 # recenzo.plans.reference_sql, which states the whole job in SQL.
