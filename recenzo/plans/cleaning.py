@@ -36,6 +36,7 @@ from recenzo.operators.screening import (
     funnel_counts_from_reason,
 )
 from recenzo.sources.catalog import catalog_view, read_catalog, read_table
+from recenzo.sources.results_csv import write_mode
 from recenzo.sources.storage import new_output_dir
 
 log = logging.getLogger(__name__)
@@ -188,18 +189,22 @@ class CleaningRun:
         return self._outcome(REJECTED).select(*self.working_order, config.REASON_COLUMN)
 
 
-def run_cleaning_job(spark: SparkSession, catalog: DataFrame, output_dir: str | None = None) -> CleaningRun:
+def run_cleaning_job(
+    spark: SparkSession, catalog: DataFrame, output_dir: str | None = None, replace: bool = False
+) -> CleaningRun:
     """Run the job on a raw catalogue (markers already null) and write its outputs.
 
-    One pass writes clean rows and rejects to ``output_dir`` partitioned by
-    ``outcome``; the funnel counts are observed during the write and logged.
+    One pass writes clean rows and rejects to ``output_dir`` (default: a new
+    folder) partitioned by ``outcome``; the funnel counts are observed during
+    the write and logged. An existing ``output_dir`` is replaced only when
+    ``replace`` is true.
     """
     output_dir = output_dir or new_output_dir(spark, "cleaning")
     working = select_analysis_columns(catalog)
     screened = screened_rows(working)
     observation = Observation("screening_funnel")
     observed = screened.observe(observation, *funnel_counts_from_reason())
-    observed.write.mode("overwrite").partitionBy(OUTCOME_COLUMN).parquet(output_dir)
+    observed.write.mode(write_mode(replace)).partitionBy(OUTCOME_COLUMN).parquet(output_dir)
     funnel = dict(observation.get)
     log_funnel(funnel)
     return CleaningRun(spark, output_dir, list(working.columns), funnel)

@@ -19,6 +19,7 @@ from recenzo import config
 from recenzo.functions.text import in_values
 from recenzo.operators.ranking import add_position
 from recenzo.plans.cleaning import analysis_view, load_clean
+from recenzo.sources.results_csv import write_mode
 from recenzo.sources.storage import new_output_dir
 
 TYPE = "recenzijas_tips"
@@ -165,11 +166,13 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_totals(clean_for_analysis(spark, data_dir, YEARLY_COLUMNS))
 
 
-def review_trend_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_trend_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, replace: bool = False
+) -> DataFrame:
     """Writes the trend report table and returns it as written."""
     report = trend_report(clean_for_analysis(spark, data_dir, YEARLY_COLUMNS))
     output_dir = output_dir or new_output_dir(spark, "review_trend_report")
-    report.write.mode("overwrite").parquet(output_dir)
+    report.write.mode(write_mode(replace)).parquet(output_dir)
     return spark.read.parquet(output_dir)
 
 
