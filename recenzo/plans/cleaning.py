@@ -16,7 +16,7 @@ The six screening counts are gathered during that same write with
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +79,25 @@ def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
     """Clean reviews of the catalogue in ``data_dir`` (lazy; nothing written), or some of their columns.
 
     With ``columns``, only the subfields and raw fields those columns depend
-    on are extracted: the step expressions are built first over a working
-    table that notes which of its columns they read.
+    on are extracted (see :func:`load_review_columns`).
     """
     if columns is None:
         return clean_review_rows(load_working(spark, data_dir))
+    return load_review_columns(
+        spark, data_dir, lambda order: [c for c in (*order, *config.DERIVED_COLUMNS) if c in columns]
+    )
+
+
+def load_review_columns(
+    spark: SparkSession, data_dir: str, names: Callable[[list[str]], list[str]]
+) -> DataFrame:
+    """Kept rows with some columns of the review steps (clean or helper columns).
+
+    ``names`` maps the working column order to the columns wanted. Their
+    expressions are built first over a working table that notes which of its
+    columns they read; then only those subfields, and only the raw fields
+    they come from, are extracted and read.
+    """
     table = read_table(spark, data_dir, "catalog_records")
     raw_columns = table.columns
     order = [*config.ANALYSIS_COLUMNS, *pass_through_columns(raw_columns)]
@@ -91,8 +105,7 @@ def load_clean(spark: SparkSession, data_dir: str, columns: Sequence[str] | None
     env = Env({c: (lambda c=c: (used.add(c), F.col(c))[1]) for c in order})
     for step in REVIEW_STEPS:
         env = step(env)
-    names = [c for c in (*order, *config.DERIVED_COLUMNS) if c in columns]
-    selected = select_env(env, names)
+    selected = select_env(env, names(order))
     raw = catalog_view(table, raw_fields_of(used, raw_columns))
     kept = filter_review_genre(select_analysis_columns(raw, only=used))
     return kept.select(*selected)

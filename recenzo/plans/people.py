@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recenzo import config
 from recenzo.operators.ranking import add_position
 from recenzo.operators.sketches import error_bound, heavy_hitter_counts
-from recenzo.plans.cleaning import analysis_view, load_clean, load_working, review_stage_rows
+from recenzo.plans.cleaning import analysis_view, load_clean, load_review_columns
 from recenzo.sources.storage import materialize
 
 TYPE = "recenzijas_tips"
@@ -157,7 +157,7 @@ def approx_distinct_reviewers_by_year(spark: SparkSession, data_dir: str) -> Dat
 
 
 def director_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return director_counts(review_stage_rows(load_working(spark, data_dir), ["directors"])).select(
+    return director_counts(load_review_columns(spark, data_dir, lambda order: ["directors"])).select(
         "director", "reviews", "rank"
     )
 

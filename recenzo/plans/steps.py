@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from recenzo import config
 from recenzo.functions.text import strip_periods
 from recenzo.operators.screening import filter_review_genre
-from recenzo.plans.cleaning import load_working, review_stage_rows
+from recenzo.plans.cleaning import load_review_columns, load_working
 
 
 def _stage(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return review_stage_rows(load_working(spark, data_dir), ["record_id", *columns])
+    return load_review_columns(spark, data_dir, lambda order: ["record_id", *columns])
 
 
 def normalize_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
