@@ -22,6 +22,7 @@ from recenzo.sources.storage import materialize
 
 TYPE = "recenzijas_tips"
 PERIODICAL = "avota_nosaukums_773_t"
+INSTITUTION_KIND = "prieksmets_institucija_610_g"
 
 
 def person_mentions(clean: DataFrame) -> DataFrame:
@@ -112,6 +113,15 @@ def heavy_periodicals(view: DataFrame, min_share: float = 0.01, k: int = 999) ->
     )
 
 
+def type_by_institution_kind(view: DataFrame) -> DataFrame:
+    """Clean reviews per institution kind (610 g) and review type; null kinds and types left out."""
+    return (
+        view.filter(F.col(INSTITUTION_KIND).isNotNull() & F.col(TYPE).isNotNull())
+        .groupBy(F.col(INSTITUTION_KIND).alias("institution_kind"), F.col(TYPE))
+        .agg(F.count(F.lit(1)).alias("reviews"))
+    )
+
+
 def work_catalog(view: DataFrame) -> DataFrame:
     """Distinct reviewed works with creator, review count, first and last year and types."""
     return (
@@ -175,6 +185,11 @@ def review_type_by_periodical(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_by_periodical(_view(spark, data_dir, PERIODICAL, TYPE))
 
 
+def reviews_by_institution_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews per kind of institution reviewed (theatre, museum, ...) and review type."""
+    return type_by_institution_kind(_view(spark, data_dir, INSTITUTION_KIND, TYPE))
+
+
 def approx_review_counts_by_periodical(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_periodicals(_view(spark, data_dir, PERIODICAL))
 
@@ -245,3 +260,8 @@ REVIEWS_MISSING_WORK_SQL = """
 SELECT record_id, raksta_nosaukums_245_ab, recenzetais_izdevums_500_a, recenzijas_tips FROM clean
 WHERE recenzetais_darbs IS NULL OR recenzetais_darbs = ''
 """
+REVIEWS_BY_INSTITUTION_KIND_SQL = f"""
+SELECT {INSTITUTION_KIND} AS institution_kind, recenzijas_tips, count(*) AS reviews FROM analysis
+WHERE {INSTITUTION_KIND} IS NOT NULL AND recenzijas_tips IS NOT NULL
+GROUP BY {INSTITUTION_KIND}, recenzijas_tips
+"""
