@@ -134,6 +134,11 @@ def select_analysis_columns(
     return df.select(*analysis_subfield_columns(df, only), *others)
 
 
+def working_order(raw_columns: Sequence[str]) -> list[str]:
+    """Working table column names for a raw catalogue with these columns (no data read)."""
+    return [*config.ANALYSIS_COLUMNS, *pass_through_columns(raw_columns)]
+
+
 def raw_fields_of(working_columns: Collection[str], raw_columns: Sequence[str]) -> list[str]:
     """Raw catalogue columns the given working columns are read from, in table order."""
     fields = {f for f, c in config.ANALYSIS_SUBFIELDS if f"{f}_{c}" in working_columns}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from recenzo import config
 from recenzo.functions.text import null_tokens, parse_year
-from recenzo.operators.fields import pass_through_columns, raw_fields_of, select_analysis_columns
+from recenzo.operators.fields import raw_fields_of, select_analysis_columns, working_order
 from recenzo.operators.harmonize import REVIEW_STEPS, review_rows
 from recenzo.operators.normalize import Env, env_of, select_env
 from recenzo.operators.screening import (
@@ -100,7 +100,7 @@ def load_review_columns(
     """
     table = read_table(spark, data_dir, "catalog_records")
     raw_columns = table.columns
-    order = [*config.ANALYSIS_COLUMNS, *pass_through_columns(raw_columns)]
+    order = working_order(raw_columns)
     used = {ROLE_COLUMN, GENRE_COLUMN, GENRE_SUBDIVISION_COLUMN}
     env = Env({c: (lambda c=c: (used.add(c), F.col(c))[1]) for c in order})
     for step in REVIEW_STEPS:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenzo import config
-from recenzo.operators.fields import select_analysis_columns
+from recenzo.operators.fields import select_analysis_columns, working_order
 from recenzo.plans.cleaning import (
     OUTCOME_COLUMN,
     CleaningRun,
@@ -104,7 +104,7 @@ def run_clean_stream(
     output_dir = output_dir or new_output_dir(spark, "stream-clean")
     source = stream_table(spark, data_dir, "catalog_records", max_files_per_trigger)
     _run_until_done(start_clean_stream(source, output_dir))
-    order = select_analysis_columns(read_table(spark, data_dir, "catalog_records")).columns
+    order = working_order(read_table(spark, data_dir, "catalog_records").columns)
     return clean_stream_run(spark, output_dir, order)
 
 
@@ -223,17 +223,12 @@ class ExportStreamRun(CleaningRun):
 
 def export_stream_run(spark: SparkSession, output_dir: str) -> ExportStreamRun:
     table = spark.read.parquet(_join(output_dir, "rows"))
-    order = select_analysis_columns(_empty_catalog(spark)).columns
+    order = working_order(config.CATALOG_COLUMNS)
     funnel = funnel_of_written(table)
     log_funnel(funnel)
     return ExportStreamRun(spark, output_dir, order, funnel)
 
 
-def _empty_catalog(spark: SparkSession) -> DataFrame:
-    schema = ", ".join(f"`{c}` {'bigint' if c == 'record_id' else 'string'}" for c in config.CATALOG_COLUMNS)
-    return spark.createDataFrame([], schema)
-
-
 def run_export_stream(
     spark: SparkSession,
     data_dir: str,
