@@ -1,7 +1,9 @@
 """The cleaning job: raw catalogue records to clean reviews and tagged rejects.
 
 The whole job is one narrow plan: scan, unpack subfields, screen, normalise
-and harmonise, with no shuffle and no Python worker. Catalyst prunes it to
+and harmonise, with no shuffle and no Python worker (a table smaller than
+one split per core is first dealt out over the cores, see
+:func:`recenzo.sources.catalog.spread`). Catalyst prunes it to
 the columns a caller uses, so an analysis that needs only the genre reads
 only the genre and role fields from Parquet.
 
