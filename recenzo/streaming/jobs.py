@@ -39,7 +39,7 @@ from recenzo.plans.cleaning import (
 )
 from recenzo.plans.trends import TYPE, yearly_counts
 from recenzo.sources.catalog import apply_missing_tokens, read_table
-from recenzo.sources.export_csv import catalog_from_exports, split_exports
+from recenzo.sources.export_csv import export_records, split_exports
 from recenzo.sources.storage import new_output_dir
 from recenzo.streaming.sources import stream_table
 
@@ -170,11 +170,13 @@ def start_export_stream(files_stream: DataFrame, output_dir: str, trigger: dict
     files_dir = _join(output_dir, "files")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
-        files = files.persist()
+        # Each file is split into records once; both outputs read the split.
+        split = split_exports(files, keep=("file_id", "batch_id", "exported_at")).persist()
         try:
-            tagged = screened_rows(select_analysis_columns(catalog_from_exports(files)))
+            catalog = export_records(split, config.CATALOG_COLUMNS).select(*config.CATALOG_COLUMNS)
+            tagged = screened_rows(select_analysis_columns(catalog))
             _overwrite_batch(tagged, rows_dir, batch_id, OUTCOME_COLUMN)
-            arrived = split_exports(files, keep=("file_id", "batch_id", "exported_at")).select(
+            arrived = split.select(
                 "file_id",
                 F.col("batch_id").alias("export_batch_id"),
                 "exported_at",
@@ -182,7 +184,7 @@ def start_export_stream(files_stream: DataFrame, output_dir: str, trigger: dict
             )
             _overwrite_batch(arrived, files_dir, batch_id)
         finally:
-            files.unpersist()
+            split.unpersist()
 
     unique_files = files_stream.dropDuplicates(["file_id"])
     return (
