@@ -24,7 +24,7 @@ FEATURES = 1 << FEATURE_BITS
 #: Labelled rows that the classifier is fitted on, at most; those with the smallest hashes of their ids.
 SAMPLE_ROWS = 20_000
 #: Features that tell most about the label; only they carry weight.
-KEPT_FEATURES = 8192
+KEPT_FEATURES = 1024
 STEPS = 100
 
 _FOLD = np.arange(256, dtype=np.uint64)
