@@ -57,7 +57,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
     part = F.pmod(F.xxhash64("id", "url", "at"), F.lit(PARTS))
     patterns = F.when(F.col("url").isNotNull() & F.col("at").isNotNull(), _patterns(F.col("url")))
     asked = kept.select("*", part.alias("part"), F.explode_outer(patterns).alias("covers"))
-    lists = validity_intervals(entries).withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
+    lists = validity_intervals(entries).withColumn("of_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
     holds = (
         (F.col("covers") == F.col("pattern")) & (F.col("part") == F.col("of_part"))
         & (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
