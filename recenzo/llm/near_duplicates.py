@@ -10,7 +10,9 @@ share as many more n-grams with a candidate before the two are compared.
 2. Prefix n-grams that occur in one set only are left out.
 3. Each document is first compared with the hub of each of its prefix n-grams, the smallest
    document that has it. This links large groups of copies without making all their pairs.
-4. The other candidates are compared unless they are linked already.
+4. Documents with the same main hub form a crowd. What is not linked yet in a crowd is
+   compared with the whole crowd in blocks of bounded size, which return links only.
+5. Candidates from different crowds are compared unless they are linked already.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ ORDER_BITS = 18
 #: Longest extension of a prefix, and what comparing two sets costs in n-grams read.
 MOST_MATCHES = 5
 COMPARE_COST = 50
+#: N-grams of one side of a block, on average, and distinct n-grams that are counted at once.
+BLOCK_GRAMS = 250_000
+COLUMNS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -116,7 +121,10 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
         F.count("*").alias("shared"), F.first("matches").alias("matches"), F.first("n").alias("n"), F.first("hub.n").alias("other_n"))
     tried = saved(_alike(to_hub.filter("shared >= matches"), percent).select(F.col("same").alias("a"), F.col("other").alias("b")), "hub-pairs")
     links = saved(_compare(tried, texts, size, percent), "hub-links")
-    rest = _unlinked_candidates(hits, connect(links), percent).join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
+    crowds = saved(hits.groupBy("same", "n", "hub.same").agg(F.count("*").alias("shared")).toDF("same", "n", "hub", "shared")
+                   .groupBy("same", "n").agg(F.max_by("hub", "shared").alias("crowd")), "crowds")
+    links = saved(links.union(_compare_crowds(crowds, connect(links), texts, size, percent)), "crowd-links")
+    rest = _unlinked_candidates(hits.join(crowds.drop("n"), "same"), connect(links), percent).join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     roots = connect(links.union(_compare(rest, texts, size, percent)))
 
     rooted = sets.select("id", "same", "n").join(roots, F.col("same") == F.col("node"), "left").select("id", "n", F.coalesce("root", "same").alias("root"))
@@ -153,17 +161,17 @@ def _alike(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _unlinked_candidates(hits: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share enough prefix n-grams and are in different components so far.
+    """Pairs of different crowds that share enough prefix n-grams and are in different components so far.
 
     For each n-gram, the documents outside its largest component are paired with the
     others; those of the largest component are never paired with one another.
     """
-    rooted = hits.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "token", "matches", F.coalesce("root", "same").alias("root"))
+    rooted = hits.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "token", "matches", "crowd", F.coalesce("root", "same").alias("root"))
     groups = rooted.groupBy("token", "root").agg(F.count("*").alias("texts")).groupBy("token").agg(F.max_by("root", "texts").alias("main"), F.count("*").alias("roots"))
     open_hits = saved(rooted.join(groups.filter("roots > 1").drop("roots"), "token"), "open-matches")
     outside = open_hits.filter("root != main")
-    other = open_hits.select("token", *[F.col(c).alias(f"other_{c}") for c in ("same", "n", "matches", "root")])
-    pairs = outside.join(other, "token").filter("root != other_root AND (other_root = main OR same < other_same)")
+    other = open_hits.select("token", *[F.col(c).alias(f"other_{c}") for c in ("same", "n", "matches", "crowd", "root")])
+    pairs = outside.join(other, "token").filter("crowd != other_crowd AND root != other_root AND (other_root = main OR same < other_same)")
     pairs = _alike(pairs, percent).select(F.greatest("same", "other_same").alias("a"), F.least("same", "other_same").alias("b"), F.least("matches", "other_matches").alias("matches"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("matches").alias("matches")).filter("shared >= matches").select("a", "b")
 
@@ -182,3 +190,54 @@ def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
     left, right = texts.toDF("a", "a_text"), texts.toDF("b", "b_text")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
+
+
+def _compare_crowds(crowds: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links within crowds between sets in different components.
+
+    Sets outside a crowd's largest component are dealt into blocks, as is the whole crowd,
+    and every pair of blocks is one group. A linked crowd costs nothing, and one with
+    few sets outside its largest component is read about once.
+    """
+    members = crowds.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "crowd", F.coalesce("root", "same").alias("root"))
+    parts = members.groupBy("crowd", "root").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    sizes = parts.groupBy("crowd").agg(F.max_by("root", "sets").alias("main"), F.max_by("n", "sets").alias("main_n"), F.sum("n").alias("all_n"), F.count("*").alias("roots"))
+    rows = F.ceil((F.col("all_n") - F.col("main_n")) / BLOCK_GRAMS).alias("rows")
+    open_crowds = sizes.filter("roots > 1").select("crowd", "main", rows, F.ceil(F.col("all_n") / BLOCK_GRAMS).alias("columns"))
+    members = saved(members.join(open_crowds, "crowd"), "open-crowds")
+
+    def dealt(side: str, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("same"), F.col(own)).alias(own)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
+        return members.filter("root != main" if side == "row" else "true").select("same", "root", "crowd", F.lit(side).alias("side"), block, every)
+
+    blocks = dealt("row", "rows", "columns").unionByName(dealt("column", "columns", "rows")).join(texts, "same")
+    result = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [g[s:e] for _, bounds, g in _sets(group["text"], size) for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
+        length = np.array([len(x) for x in sets])
+        owner, grams = np.repeat(np.arange(len(sets)), length), np.concatenate(sets)
+        _, grams, times = np.unique(grams, return_inverse=True, return_counts=True)
+        several = times > 1
+        place = np.cumsum(several) - 1
+        owner, grams = owner[several[grams]], place[grams[several[grams]]]
+        order = np.argsort(grams, kind="stable")
+        owner, grams = owner[order], grams[order]
+        is_row = np.array(group["side"].to_pylist()) == "row"
+        both = np.zeros((int(is_row.sum()), int((~is_row).sum())), np.float32)
+        for at in range(0, int(several.sum()), COLUMNS):
+            some = slice(*np.searchsorted(grams, [at, at + COLUMNS]))
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[owner[some], grams[some] - at] = 1
+            both += has[is_row] @ has[~is_row].T
+        either = length[is_row][:, None] + length[~is_row] - both
+        ids, root = group["same"].to_numpy(), group["root"].to_numpy()
+        alike = (100 * both >= percent * either) & (root[is_row][:, None] != root[~is_row])
+        # One link for each two components that meet here.
+        left, right = np.nonzero(alike)
+        ends = np.sort(np.c_[root[is_row][left], root[~is_row][right]], axis=1)
+        first = np.unique(ends, axis=0, return_index=True)[1] if len(ends) else np.zeros(0, np.int64)
+        return pa.table([ids[is_row][left[first]], ids[~is_row][right[first]]], schema=result)
+
+    return blocks.groupBy("crowd", "rows", "columns").applyInArrow(compare, "a long, b long")
