@@ -6,7 +6,7 @@ the same stage; counting then runs as partial aggregates, so a person or a
 periodical that appears in a third of all reviews is pre-counted in every
 task. Rankings use the distributed numbering of
 :mod:`recenzo.operators.ranking`; the approximate jobs use mergeable
-sketches (HyperLogLog++ and Misra-Gries) instead of exact distinct sets.
+sketches (HyperLogLog++ and frequent items) instead of exact distinct sets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from recenzo import config
 from recenzo.operators.ranking import add_position
-from recenzo.operators.sketches import error_bound, heavy_hitter_counts
 from recenzo.plans.cleaning import analysis_view, load_clean, load_review_columns
 from recenzo.sources.storage import materialize
 
@@ -63,7 +62,7 @@ def reviewer_years(view: DataFrame) -> DataFrame:
     )
 
 
-def approx_reviewers_per_year(view: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_reviewers_per_year(view: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewers per year (``rsd`` relative error)."""
     reviewer = F.col("autors_100_a")
     return (
@@ -96,20 +95,17 @@ def type_by_periodical(view: DataFrame) -> DataFrame:
     )
 
 
-def heavy_periodicals(view: DataFrame, min_share: float = 0.01, k: int = 999) -> DataFrame:
-    """Periodicals with at least ``min_share`` of the clean rows, by a Misra-Gries sketch.
+def heavy_periodicals(view: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Periodicals with at least ``min_share`` of the clean rows that name one, from one sketch of frequent items.
 
-    Estimates never exceed the true count and fall short by at most
-    ``1/(k+1)`` of the rows; every periodical at ``min_share`` or more is
-    returned, and nothing below ``min_share - 1/(k+1)``.
+    ``tracked`` items are followed at once; the larger it is against ``1 / min_share``, the
+    closer the estimates. With fewer periodicals than that the counts are exact.
     """
-    merged = materialize(heavy_hitter_counts(view, PERIODICAL, k))
-    # The number of rows with a periodical: one number, read from the
-    # checkpointed sketch rows (the null-value row holds it).
-    total = merged.filter(F.col("value").isNull()).agg(F.sum("rows")).first()[0] or 0
-    threshold = (min_share - error_bound(k)) * total
-    return merged.filter(F.col("value").isNotNull() & (F.col("estimate") >= F.lit(threshold))).select(
-        F.col("value").alias("periodical"), F.col("estimate").alias("reviews")
+    most = int(2 / min_share)
+    named = view.filter(F.col(PERIODICAL).isNotNull())
+    sketch = named.agg(F.expr(f"approx_top_k({PERIODICAL}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    return sketch.select(F.explode("top").alias("found"), "rows").filter(F.col("found.count") >= F.col("rows") * min_share).select(
+        F.col("found.item").alias("periodical"), F.col("found.count").alias("reviews")
     )
 
 

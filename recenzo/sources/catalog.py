@@ -25,44 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    The text rules are CPU-bound regular expressions. A large table arrives
-    in many file splits and is left as it is (no shuffle is added); only a
-    table small enough to sit in fewer splits than there are cores (one
-    Parquet row group, say) is dealt out round-robin, which costs one cheap
-    shuffle of that small table and lets every core share the regex work.
-
-    Catalyst moves deterministic filters below a repartition, which would
-    put the screening regexes back into the single scan task. Each column
-    is therefore passed through a test on the partition id: the values are
-    unchanged, but the test is non-deterministic, so nothing above it is
-    moved below the exchange.
-    """
-    return deal_out(df) if too_few_splits(df) else df
-
-
-def too_few_splits(df: DataFrame) -> bool:
-    """True when a batch scan yields fewer splits than the session has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def deal_out(df: DataFrame) -> DataFrame:
-    """Deal rows round-robin over all cores, keeping later work above the exchange.
-
-    Works on batch and streaming frames alike; see :func:`spread`.
-    """
-    dealt = df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    here = F.spark_partition_id() >= 0
-    return dealt.select(*[F.when(here, F.col(c)).alias(c) for c in dealt.columns])
-
-
-def read_spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows feed the per-row text work; see :func:`spread`."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def apply_missing_tokens(df: DataFrame) -> DataFrame:
     """Turn whole-cell missing-value markers into null in every string column.
 
@@ -84,7 +46,7 @@ def read_catalog(spark: SparkSession, data_dir: str, columns: Sequence[str] | No
 
 
 def catalog_view(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """A scanned catalogue table (or ``columns`` of it) spread over the cores, markers as null."""
+    """A scanned catalogue table (or ``columns`` of it), markers as null."""
     if columns is not None:
         table = table.select(*columns)
-    return apply_missing_tokens(spread(table))
+    return apply_missing_tokens(table)

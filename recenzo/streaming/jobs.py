@@ -22,6 +22,7 @@ or lateness cannot change a result.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,16 +238,17 @@ def run_export_stream(
     output_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> ExportStreamRun:
-    """Ingest ``export_files`` of ``data_dir`` as a stream, then report incomplete batches."""
+    """Ingest ``export_files`` of ``data_dir`` as a stream, then write a list of all incomplete batches beside the outputs."""
     output_dir = output_dir or new_output_dir(spark, "stream-exports")
     source = stream_table(spark, data_dir, "export_files", max_files_per_trigger)
     _run_until_done(start_export_stream(source, output_dir))
     run = export_stream_run(spark, output_dir)
-    incomplete = run.reconciliation(read_table(spark, data_dir, "export_batches")).filter(~F.col("complete"))
-    for row in incomplete.limit(100).collect():
-        log.warning(
-            "export batch %s announced %s files, %s arrived", row["batch_id"], row["announced"], row["arrived"]
-        )
+    incomplete = run.reconciliation(read_table(spark, data_dir, "export_batches")).filter(~F.coalesce("complete", F.lit(False)))
+    report = _join(output_dir, f"incomplete-batches-{uuid.uuid4().hex[:12]}")
+    incomplete.write.parquet(report)
+    found = spark.read.schema(incomplete.schema).parquet(report).count()
+    if found:
+        log.warning("%s export batches have another number of files than announced; they are listed in %s", found, report)
     return run
 
 

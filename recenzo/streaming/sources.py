@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recenzo.sources.catalog import deal_out, table_path, too_few_splits
+from recenzo.sources.catalog import table_path
 
 
 def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,13 +30,5 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream one table of a data folder.
-
-    A table whose files give fewer splits than the session has cores (a
-    single small file, say) would put each micro-batch's text work in one
-    task, so its rows are dealt out over the cores; a large table is
-    streamed as it is.
-    """
-    path = table_path(data_dir, name)
-    stream = stream_parquet(spark, path, max_files_per_trigger)
-    return deal_out(stream) if too_few_splits(spark.read.parquet(path)) else stream
+    """Stream one table of a data folder, each micro-batch in the splits of its files."""
+    return stream_parquet(spark, table_path(data_dir, name), max_files_per_trigger)

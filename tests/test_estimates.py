@@ -7,7 +7,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from recenzo.operators.sketches import heavy_hitter_counts
 from recenzo.plans import people
 from recenzo.plans.cleaning import analysis_view, load_clean
 
@@ -38,15 +37,17 @@ def test_heavy_periodicals_within_bounds(spark, folder):
         assert exact[name] - margin <= estimate <= exact[name] + margin
 
 
-def test_heavy_hitters_with_one_hot_value(spark):
-    # Made-up values: one value holds a third of the rows, the rest are spread thin.
+def test_one_hot_periodical_among_many(spark):
+    # Made-up names: one has a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"v{i % 2000}",) for i in range(6000)]
-    df = spark.createDataFrame(rows, "value string").repartition(7)
-    k = 99
-    merged = {r["value"]: (r["estimate"], r["rows"]) for r in heavy_hitter_counts(df, "value", k).collect()}
-    assert merged[None][1] == 9000
-    estimate = merged["hot"][0]
-    assert 3000 - 9000 / (k + 1) <= estimate <= 3000
+    df = spark.createDataFrame(rows, f"{people.PERIODICAL} string").repartition(7)
+    assert [tuple(r) for r in people.heavy_periodicals(df).collect()] == [("hot", 3000)]
+
+
+def test_distinct_reviewers_of_many_years(spark):
+    # Made-up reviewers: 100 years of 5,000 each.
+    df = spark.range(500_000).selectExpr("CAST(id % 100 AS INT) AS gads", "CAST(id AS STRING) AS autors_100_a")
+    assert all(abs(r["reviewers"] - 5000) <= 250 for r in people.approx_reviewers_per_year(df).collect())
 
 
 def test_distinct_reviewers_within_five_percent(spark, folder):

@@ -142,3 +142,14 @@ def test_delivered_job_equals_model_over_parsed_files(spark, folder, files):
     clean, rejects = model.clean_and_rejects(records)
     got = exports.csv_clean_reviews(spark, folder)
     assert as_tuples(got.collect(), got.columns) == as_tuples(clean, got.columns)
+
+
+def test_export_files_on_disk_are_cleaned_and_reloaded(spark, tmp_path):
+    # A made-up export: one review, one record by an editor, and a column of its own.
+    head = "record_id;AUTORS (100);PRIEKŠMETS - ŽANRS (655);PIEZĪMES (546)"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{head}\n1;$$aOzola, Ieva$$4aut;$$aTeātra recenzijas.;x\n2;$$4edt;;\n", encoding="utf-8")
+    run = exports.clean_export_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    clean = exports.reload_results(spark, run.clean_path).collect()
+    assert [(r["record_id"], r["autors_100_a"], r["visas_personas"]) for r in clean] == [(1, "Ieva Ozola", ["Ieva Ozola"])]
+    assert [r["record_id"] for r in exports.reload_results(spark, run.rejects_path).collect()] == [2]

@@ -41,6 +41,6 @@ def test_cleaning_plan_has_no_shuffle_and_no_python(spark, data_root, tmp_path):
     assert "WholeStageCodegen" in plan or "*(" in plan
 
 
-def test_small_table_is_dealt_over_cores(spark, data_root):
+def test_scan_is_narrow_whatever_the_table_size(spark, data_root):
     plan = plan_text(select_analysis_columns(read_catalog(spark, os.path.join(data_root, "sf0.001"))))
-    assert "RoundRobinPartitioning" in plan
+    assert "Exchange" not in plan

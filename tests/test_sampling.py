@@ -43,3 +43,10 @@ def test_draws_spread_over_all_rows(spark):
         assert len({r["record_id"] for r in rows}) == 10
         drawn.update(r["record_id"] for r in rows)
     assert len(drawn) >= 150
+
+
+def test_copies_of_a_record_are_drawn_in_proportion(spark):
+    # Made-up rows: 100 single records and 50 copies of one more; 60 samples of ten hold about 200 of its copies.
+    df = spark.createDataFrame([(i,) for i in range(100)] + [(1000,)] * 50, "record_id long").repartition(3).cache()
+    copies = sum(r["record_id"] == 1000 for seed in range(60) for r in sample_rows(df, 10, seed).collect())
+    assert 150 <= copies <= 250
