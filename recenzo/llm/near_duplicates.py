@@ -32,8 +32,10 @@ ORDER_BITS = 18
 #: Longest extension of a prefix, and what comparing two sets costs in n-grams read.
 MOST_MATCHES = 5
 COMPARE_COST = 50
-#: N-grams of one side of a block, on average, and distinct n-grams that are counted at once.
+#: Size of one side of a block, on average, in n-grams, where a set counts for so many more
+#: than it has, and distinct n-grams that are counted at once.
 BLOCK_GRAMS = 250_000
+SET_GRAMS = 250
 COLUMNS = 4096
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -200,7 +202,7 @@ def _compare_crowds(crowds: DataFrame, roots: DataFrame, texts: DataFrame, size:
     few sets outside its largest component is read about once.
     """
     members = crowds.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "crowd", F.coalesce("root", "same").alias("root"))
-    parts = members.groupBy("crowd", "root").agg(F.count("*").alias("sets"), F.sum("n").alias("n"))
+    parts = members.groupBy("crowd", "root").agg(F.count("*").alias("sets"), F.sum(F.col("n") + SET_GRAMS).alias("n"))
     sizes = parts.groupBy("crowd").agg(F.max_by("root", "sets").alias("main"), F.max_by("n", "sets").alias("main_n"), F.sum("n").alias("all_n"), F.count("*").alias("roots"))
     rows = F.ceil((F.col("all_n") - F.col("main_n")) / BLOCK_GRAMS).alias("rows")
     open_crowds = sizes.filter("roots > 1").select("crowd", "main", rows, F.ceil(F.col("all_n") / BLOCK_GRAMS).alias("columns"))
