@@ -25,6 +25,7 @@ from recenzo.llm.tables import batch, id_and_text, saved
 from recenzo.llm.word_cache import WordCache
 
 END_ID = 0
+KEPT_WORDS = 1_200_000
 LONGEST_CODE = 16
 BLOCK_TOKENS = 1 << 18
 CHECKPOINT_TOKENS = 256
@@ -45,7 +46,7 @@ def _encoder(tokenizer: str) -> WordCache:
     from tokenizers import Tokenizer
 
     encode = Tokenizer.from_str(tokenizer).encode
-    return WordCache(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    return WordCache(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes(), KEPT_WORDS)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
