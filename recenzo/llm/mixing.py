@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 64
 PERIOD = 4096
 #: Rows of one source that are numbered together in one task, on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 5_000
 
 
 def period_shares(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
