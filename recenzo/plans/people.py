@@ -11,13 +11,14 @@ sketches (HyperLogLog++ and frequent items) instead of exact distinct sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenzo import config
+from recenzo.functions.subfields import marker_codes, subfield_codes, subfield_values
+from recenzo.functions.text import strip_ws
 from recenzo.operators.ranking import add_position
 from recenzo.plans.cleaning import analysis_view, load_clean, load_review_columns
-from recenzo.sources.storage import materialize
 
 TYPE = "recenzijas_tips"
 PERIODICAL = "avota_nosaukums_773_t"
@@ -261,3 +262,21 @@ SELECT {INSTITUTION_KIND} AS institution_kind, recenzijas_tips, count(*) AS revi
 WHERE {INSTITUTION_KIND} IS NOT NULL AND recenzijas_tips IS NOT NULL
 GROUP BY {INSTITUTION_KIND}, recenzijas_tips
 """
+
+
+def language_codes(cell: Column | str) -> Column:
+    """Distinct language codes of a cell: the values of its letter markers, or the whole cell if it has none."""
+    packed = F.arrays_zip(subfield_codes(cell).alias("code"), subfield_values(cell).alias("value"))
+    letters = F.transform(F.filter(packed, lambda x: x["code"].rlike("[a-z]")), lambda x: x["value"])
+    codes = F.when(F.size(marker_codes(cell)) > 0, letters).otherwise(F.array(strip_ws(cell)))
+    return F.filter(F.array_distinct(codes), lambda c: c.isNotNull() & (c != ""))
+
+
+def review_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews per language code; a review in several languages counts once under each.
+
+    Codes may be packed (``$$alav$$beng``). Reviews without a code count under a null language.
+    """
+    clean = load_clean(spark, data_dir, ("valoda_041",))
+    languages = clean.select(F.explode_outer(language_codes("valoda_041")).alias("language"))
+    return languages.groupBy("language").agg(F.count(F.lit(1)).alias("reviews"))
