@@ -43,7 +43,6 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, least[starts].view(np.int64)
 
 
-
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """All columns of ``docs``, with ``n_words``, ``n_removed`` and ``kept`` (the words left, joined by one space).
 
@@ -72,7 +71,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
 
     anchors = saved(keyed.select("key", own_id, text).mapInArrow(find_anchors, "anchor long, key long, id long"), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    # The sign of the second part says whether an earlier document has the anchor too.
+    # Only windows whose anchor an earlier document has too are judged; the others just count as first places.
     marked = (
         anchors.join(saved(shared, "shared-anchors"), "anchor")
         .groupBy("key").agg(F.collect_set(F.struct("anchor", (F.col("first") < F.col("id")).alias("judged"))).alias("shared"))

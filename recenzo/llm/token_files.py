@@ -32,7 +32,7 @@ CHECKPOINT_TOKENS = 256
 
 #: Unicode white space. A token never joins other text with white space that follows it,
 #: so a text falls into words that begin with their white space and are encoded alone.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 _ENCODED = "part int, doc_id long, start long, ids binary"
