@@ -121,15 +121,34 @@ def type_by_institution_kind(view: DataFrame) -> DataFrame:
 
 def work_catalog(view: DataFrame) -> DataFrame:
     """Distinct reviewed works with creator, review count, first and last year and types."""
-    return (
-        view.filter(F.col("recenzetais_darbs").isNotNull())
-        .groupBy("recenzetais_darbs", "recenzeta_darba_autors")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.min("gads").alias("first_year"),
-            F.max("gads").alias("last_year"),
-            F.array_sort(F.collect_set(TYPE)).alias("types"),
-        )
+    per_type = view.filter(F.col("recenzetais_darbs").isNotNull()).groupBy("recenzetais_darbs", "recenzeta_darba_autors", TYPE).agg(
+        F.count(F.lit(1)).alias("reviews"), F.min("gads").alias("first_year"), F.max("gads").alias("last_year")
+    )
+    return per_type.groupBy("recenzetais_darbs", "recenzeta_darba_autors").agg(
+        F.sum("reviews").alias("reviews"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.array_sort(F.collect_set(TYPE)).alias("types"),
+    )
+
+
+def reviewer_creator_pairs(view: DataFrame) -> DataFrame:
+    """Reviewers with the creators whose works they reviewed: reviews, different works, first and last year.
+
+    Creators are separated by commas; a review that names one twice counts once. Rows are
+    first counted per work, so a pair with very many reviews moves few rows.
+    """
+    parts = F.transform(F.split("recenzeta_darba_autors", ","), strip_ws)
+    creators = F.array_distinct(F.filter(parts, lambda c: c != ""))
+    rows = view.filter(F.col("autors_100_a").isNotNull()).select(F.col("autors_100_a").alias("reviewer"), F.explode(creators).alias("creator"), "recenzetais_darbs", "gads")
+    per_work = rows.groupBy("reviewer", "creator", "recenzetais_darbs").agg(
+        F.count(F.lit(1)).alias("reviews"), F.min("gads").alias("first_year"), F.max("gads").alias("last_year")
+    )
+    return per_work.groupBy("reviewer", "creator").agg(
+        F.sum("reviews").alias("reviews"),
+        F.count("recenzetais_darbs").alias("works"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
     )
 
 
@@ -195,6 +214,11 @@ def reviewed_work_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_catalog(_view(spark, data_dir, "recenzetais_darbs", "recenzeta_darba_autors", "gads_008", TYPE))
 
 
+def who_reviewed_whom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which critics reviewed which authors and directors, how often and over which years."""
+    return reviewer_creator_pairs(_view(spark, data_dir, "autors_100_a", "recenzeta_darba_autors", "recenzetais_darbs", "gads_008"))
+
+
 def reviews_missing_work(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("record_id", "raksta_nosaukums_245_ab", "recenzetais_izdevums_500_a", "recenzetais_darbs", TYPE)
     return missing_work(load_clean(spark, data_dir, columns))
@@ -253,6 +277,13 @@ SELECT recenzetais_darbs, recenzeta_darba_autors, count(*) AS reviews,
 FROM analysis WHERE recenzetais_darbs IS NOT NULL
 GROUP BY recenzetais_darbs, recenzeta_darba_autors
 """
+WHO_REVIEWED_WHOM_SQL = r"""
+SELECT reviewer, creator, count(*) AS reviews, count(DISTINCT recenzetais_darbs) AS works, min(gads) AS first_year, max(gads) AS last_year
+FROM (SELECT DISTINCT row_no, reviewer, regexp_replace(part, '\A[\p{Z}\t-\r\x1c-\x1f\x85]+|[\p{Z}\t-\r\x1c-\x1f\x85]+\z', '', 'g') AS creator, recenzetais_darbs, gads
+      FROM (SELECT row_number() OVER () AS row_no, autors_100_a AS reviewer, unnest(string_split(recenzeta_darba_autors, ',')) AS part, recenzetais_darbs, gads
+            FROM analysis WHERE autors_100_a IS NOT NULL AND recenzeta_darba_autors IS NOT NULL))
+WHERE creator <> '' GROUP BY reviewer, creator
+"""
 REVIEWS_MISSING_WORK_SQL = """
 SELECT record_id, raksta_nosaukums_245_ab, recenzetais_izdevums_500_a, recenzijas_tips FROM clean
 WHERE recenzetais_darbs IS NULL OR recenzetais_darbs = ''
