@@ -119,11 +119,11 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     chosen = sets.filter("n > 0").groupBy("same").agg(F.min("key").alias("key")).join(compared, "same")
     texts = saved(keyed.select("key", "text").join(chosen, "key").select("same", "text"), "compared-texts")
 
-    to_hub = hits.filter("hub.same != same").groupBy("same", F.col("hub.same").alias("other")).agg(
-        F.count("*").alias("shared"), F.first("matches").alias("matches"), F.first("n").alias("n"), F.first("hub.n").alias("other_n"))
+    to_hub = hits.filter("hub != same").groupBy("same", F.col("hub").alias("other")).agg(
+        F.count("*").alias("shared"), F.first("matches").alias("matches"), F.first("n").alias("n"), F.first("hub_n").alias("other_n"))
     tried = saved(_alike(to_hub.filter("shared >= matches"), percent).select(F.col("same").alias("a"), F.col("other").alias("b")), "hub-pairs")
     links = saved(_compare(tried, texts, size, percent), "hub-links")
-    crowds = saved(hits.groupBy("same", "n", "hub.same").agg(F.count("*").alias("shared")).toDF("same", "n", "hub", "shared")
+    crowds = saved(hits.groupBy("same", "n", "hub").agg(F.count("*").alias("shared"))
                    .groupBy("same", "n").agg(F.max_by("hub", "shared").alias("crowd")), "crowds")
     links = saved(links.union(_compare_crowds(crowds, connect(links), texts, size, percent)), "crowd-links")
     rest = _unlinked_candidates(hits.join(crowds.drop("n"), "same"), connect(links), percent).join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
@@ -143,8 +143,8 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     most as many as n-grams read divided by m.
     """
     tokens = sets.select("same", "n", F.posexplode("prefix").alias("place", "token"))
-    owner = F.struct("same", "n")
-    several = tokens.groupBy("token").agg(F.count("*").alias("texts"), F.min(owner).alias("hub"), F.max("same").alias("last")).filter("hub.same < last").drop("last")
+    # Plain numbers, not structs, let Spark aggregate by hashing instead of sorting.
+    several = tokens.groupBy("token").agg(F.count("*").alias("texts"), F.min("same").alias("hub"), F.min_by("n", "same").alias("hub_n"), F.max("same").alias("last")).filter("hub < last").drop("last")
     met = tokens.join(saved(several, "shared-ngrams"), "token").dropDuplicates(["same", "token"])
     plain = F.col("n") - F.ceil(F.col("n") * percent / F.lit(100)) + 1
     by_set = Window.partitionBy("same")
@@ -154,7 +154,7 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         possible = F.ceil(F.col("n") * percent / F.lit(100)) >= matches
         costs.append(F.struct(F.when(possible, read * (1 + COMPARE_COST / matches)).otherwise(float("inf")).alias("cost"), F.lit(matches).alias("matches")))
     met = met.withColumn("matches", F.array_min(F.array(*costs))["matches"])
-    return saved(met.filter(F.col("place") < plain + F.col("matches") - 1).select("same", "n", "token", "hub", "matches"), "prefix-matches")
+    return saved(met.filter(F.col("place") < plain + F.col("matches") - 1).select("same", "n", "token", "hub", "hub_n", "matches"), "prefix-matches")
 
 
 def _alike(pairs: DataFrame, percent: int) -> DataFrame:
