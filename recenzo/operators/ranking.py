@@ -56,13 +56,3 @@ def add_running_total(df: DataFrame, order: Sequence[Column], amount: str, name:
     within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("__offset") + F.coalesce(F.sum(amount).over(within), F.lit(0))
     return ranked.join(F.broadcast(offsets), _PID).withColumn(name, total).drop(_PID, "__offset")
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
-    """The first ``k`` rows by ``order`` with their position.
-
-    ``orderBy().limit(k)`` plans as a per-partition top-k merged once, so only
-    ``k`` rows per partition ever move; numbering those is a tiny window.
-    """
-    head = df.orderBy(*order).limit(k)
-    return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
