@@ -29,6 +29,8 @@ from recenzo.llm.tables import batch, filled, saved
 from recenzo.llm.words import find_words, mix, portions, span_hashes
 
 ORDER_BITS = 18
+_BUCKET = np.uint64(64 - ORDER_BITS)
+_IN_BUCKET = np.uint64((1 << (64 - ORDER_BITS)) - 1)
 #: Longest extension of a prefix, and what comparing two sets costs in n-grams read.
 MOST_MATCHES = 5
 COMPARE_COST = 50
@@ -42,43 +44,55 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _sets(texts: pa.Array, size: int, common: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _sets(texts: pa.Array, size: int, rank: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For portions of texts: first row, bounds of each text's set, and the distinct n-grams.
 
-    N-grams of a text are in ascending order, or with ``common`` from rare to common.
+    N-grams of a text are in ascending order. With ``rank``, a new number for each bucket
+    takes the place of the old one in their highest bits, so that they go from rare to common.
+    """
+    for start, _, first, grams in _grams(texts, size):
+        if rank is not None:
+            grams = (rank[grams >> _BUCKET] << _BUCKET) | (grams & _IN_BUCKET)
+        for begin, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+            grams[begin:end].sort()
+        new = np.ones(len(grams), bool)
+        new[1:] = grams[1:] != grams[:-1]
+        new[first[:-1][np.diff(first) > 0]] = True
+        yield start, np.r_[0, np.cumsum(new)][first], grams[new]
+
+
+def _grams(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For portions of texts: first row, row after the last, bounds of each text's n-grams, and their hashes.
+
     A text with fewer than ``size`` words has all its words as its only n-gram.
     """
     for start, stop, data, offsets in portions(texts):
         words = find_words(_LOWER[data], offsets)
-        at, grams = words.windows(size)
-        owner = np.searchsorted(words.first, at, "right") - 1
         count = np.diff(words.first)
-        short = np.flatnonzero((count > 0) & (count < size))
-        grams = np.r_[grams, span_hashes(words.hashes, words.first[short], words.first[short + 1])]
-        owner = np.r_[owner, short]
-        keys = (grams, owner) if common is None else (grams, common[grams >> np.uint64(64 - ORDER_BITS)], owner)
-        order = np.lexsort(keys)
-        grams, owner = grams[order], owner[order]
-        new = np.r_[True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])][: len(grams)]
-        grams, owner = grams[new], owner[new]
-        yield start, np.searchsorted(owner, np.arange(stop - start + 1)), grams
+        count = np.maximum(count - size + 1, np.minimum(count, 1))
+        first = np.r_[0, np.cumsum(count)]
+        begin = np.repeat(words.first[:-1] - first[:-1], count) + np.arange(first[-1])
+        end = np.minimum(begin + size, np.repeat(words.first[1:], count))
+        yield start, stop, first, span_hashes(words.hashes, begin, end)
 
 
-def _how_common(texts: DataFrame, size: int) -> np.ndarray:
-    """Occurrences of n-grams over all texts, by bucket: a table of fixed size."""
+def _rarest_first(texts: DataFrame, size: int) -> np.ndarray:
+    """The rank of each bucket of n-grams by how often its n-grams occur in all texts: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << ORDER_BITS, np.int64)
         for b in filled(batches):
-            for _, _, grams in _sets(b.column(0), size):
-                total += np.bincount((grams >> np.uint64(64 - ORDER_BITS)).astype(np.int64), minlength=len(total))
+            for *_, grams in _grams(b.column(0), size):
+                np.add.at(total, grams >> _BUCKET, 1)
         seen = np.flatnonzero(total)
         yield pa.record_batch({"bucket": seen.astype(np.int32), "n": total[seen]})
 
     counted = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n")).toArrow()
     common = np.zeros(1 << ORDER_BITS, np.int64)
     common[counted["bucket"].to_numpy()] = counted[1].to_numpy()
-    return common
+    rank = np.empty(1 << ORDER_BITS, np.uint64)
+    rank[np.argsort(common, kind="stable")] = np.arange(1 << ORDER_BITS, dtype=np.uint64)
+    return rank
 
 
 def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -92,13 +106,13 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     """
     keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     keyed = keyed.select(F.xxhash64("id", "text").alias("key"), "id", "text")
-    common = _how_common(keyed.select("text"), size)
+    rank = _rarest_first(keyed.select("text"), size)
     schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("same", pa.int64()), ("n", pa.int64()), ("prefix", pa.list_(pa.int64()))])
 
     def find_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for b in filled(batches):
-            for start, bounds, grams in _sets(b.column(2), size, common):
+            for start, bounds, grams in _sets(b.column(2), size, rank):
                 n = np.diff(bounds)
                 sums = np.r_[np.uint64(0), np.cumsum(mix(grams), dtype=np.uint64)]
                 same = mix(sums[bounds[1:]] - sums[bounds[:-1]] + n.astype(np.uint64)).view(np.int64)
@@ -219,16 +233,17 @@ def _compare_crowds(crowds: DataFrame, roots: DataFrame, texts: DataFrame, size:
     def compare(group: pa.Table) -> pa.Table:
         sets = [g[s:e] for _, bounds, g in _sets(group["text"], size) for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
         length = np.array([len(x) for x in sets])
+        is_row = np.array(group["side"].to_pylist()) == "row"
         owner, grams = np.repeat(np.arange(len(sets)), length), np.concatenate(sets)
-        _, grams, times = np.unique(grams, return_inverse=True, return_counts=True)
-        several = times > 1
-        place = np.cumsum(several) - 1
-        owner, grams = owner[several[grams]], place[grams[several[grams]]]
+        # Only n-grams that both sides have can count.
+        met = np.intersect1d(grams[is_row[owner]], grams[~is_row[owner]])
+        place = np.searchsorted(met, grams)
+        shared = met[np.minimum(place, len(met) - 1)] == grams if len(met) else np.zeros(len(grams), bool)
+        owner, grams = owner[shared], place[shared]
         order = np.argsort(grams, kind="stable")
         owner, grams = owner[order], grams[order]
-        is_row = np.array(group["side"].to_pylist()) == "row"
         both = np.zeros((int(is_row.sum()), int((~is_row).sum())), np.float32)
-        for at in range(0, int(several.sum()), COLUMNS):
+        for at in range(0, len(met), COLUMNS):
             some = slice(*np.searchsorted(grams, [at, at + COLUMNS]))
             has = np.zeros((len(sets), COLUMNS), np.float32)
             has[owner[some], grams[some] - at] = 1
