@@ -211,9 +211,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 def _compare_crowds(crowds: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links within crowds between sets in different components.
 
-    Sets outside a crowd's largest component are dealt into blocks, as is the whole crowd,
-    and every pair of blocks is one group. A linked crowd costs nothing, and one with
-    few sets outside its largest component is read about once.
+    Sets outside a crowd's largest component (its rows) are compared with the whole crowd
+    (its columns). A crowd that is too large for one task has both dealt into blocks, and
+    every pair of blocks is one group; small crowds share groups. A linked crowd costs
+    nothing, and one with few sets outside its largest component is read about once.
     """
     members = crowds.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "crowd", F.coalesce("root", "same").alias("root"))
     parts = members.groupBy("crowd", "root").agg(F.count("*").alias("sets"), F.sum(F.col("n") + SET_GRAMS).alias("n"))
@@ -221,40 +222,52 @@ def _compare_crowds(crowds: DataFrame, roots: DataFrame, texts: DataFrame, size:
     rows = F.ceil((F.col("all_n") - F.col("main_n")) / BLOCK_GRAMS).alias("rows")
     open_crowds = sizes.filter("roots > 1").select("crowd", "main", rows, F.ceil(F.col("all_n") / BLOCK_GRAMS).alias("columns"))
     members = saved(members.join(open_crowds, "crowd"), "open-crowds")
+    small = members.filter("columns = 1")
+    lots = -(-(small.agg(F.sum(F.col("n") + SET_GRAMS)).first()[0] or 1) // BLOCK_GRAMS)
+    together = small.select("same", "root", "crowd", (F.col("root") != F.col("main")).alias("is_row"), F.lit(True).alias("is_column"),
+                            F.pmod(F.xxhash64("crowd"), F.lit(lots)).alias("lot"), F.lit(-1).cast("long").alias("rows"), F.lit(-1).cast("long").alias("columns"))
 
-    def dealt(side: str, own: str, other: str) -> DataFrame:
+    def dealt(is_row: bool, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("same"), F.col(own)).alias(own)
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
-        return members.filter("root != main" if side == "row" else "true").select("same", "root", "crowd", F.lit(side).alias("side"), block, every)
+        side = members.filter("columns > 1").filter("root != main" if is_row else "true")
+        return side.select("same", "root", "crowd", F.lit(is_row).alias("is_row"), F.lit(not is_row).alias("is_column"), F.col("crowd").alias("lot"), block, every)
 
-    blocks = dealt("row", "rows", "columns").unionByName(dealt("column", "columns", "rows")).join(texts, "same")
+    blocks = together.unionByName(dealt(True, "rows", "columns")).unionByName(dealt(False, "columns", "rows")).join(texts, "same")
     result = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compare(group: pa.Table) -> pa.Table:
         sets = [g[s:e] for _, bounds, g in _sets(group["text"], size) for s, e in zip(bounds[:-1], bounds[1:], strict=True)]
-        length = np.array([len(x) for x in sets])
-        is_row = np.array(group["side"].to_pylist()) == "row"
-        owner, grams = np.repeat(np.arange(len(sets)), length), np.concatenate(sets)
-        # Only n-grams that both sides have can count.
-        met = np.intersect1d(grams[is_row[owner]], grams[~is_row[owner]])
-        place = np.searchsorted(met, grams)
-        shared = met[np.minimum(place, len(met) - 1)] == grams if len(met) else np.zeros(len(grams), bool)
-        owner, grams = owner[shared], place[shared]
-        order = np.argsort(grams, kind="stable")
-        owner, grams = owner[order], grams[order]
-        both = np.zeros((int(is_row.sum()), int((~is_row).sum())), np.float32)
-        for at in range(0, len(met), COLUMNS):
-            some = slice(*np.searchsorted(grams, [at, at + COLUMNS]))
-            has = np.zeros((len(sets), COLUMNS), np.float32)
-            has[owner[some], grams[some] - at] = 1
-            both += has[is_row] @ has[~is_row].T
-        either = length[is_row][:, None] + length[~is_row] - both
-        ids, root = group["same"].to_numpy(), group["root"].to_numpy()
-        alike = (100 * both >= percent * either) & (root[is_row][:, None] != root[~is_row])
-        # One link for each two components that meet here.
-        left, right = np.nonzero(alike)
-        ends = np.sort(np.c_[root[is_row][left], root[~is_row][right]], axis=1)
-        first = np.unique(ends, axis=0, return_index=True)[1] if len(ends) else np.zeros(0, np.int64)
-        return pa.table([ids[is_row][left[first]], ids[~is_row][right[first]]], schema=result)
-
-    return blocks.groupBy("crowd", "rows", "columns").applyInArrow(compare, "a long, b long")
+        ids, root, crowd, is_row, is_column = (group[c].to_numpy() for c in ("same", "root", "crowd", "is_row", "is_column"))
+        order = np.argsort(crowd, kind="stable")
+        found = [np.zeros((0, 2), np.int64)]
+        for some in np.split(order, np.flatnonzero(np.diff(crowd[order])) + 1):
+            found.append(some[_links([sets[i] for i in some], is_row[some], is_column[some], root[some], percent)])
+        links = ids[np.concatenate(found)]
+        return pa.table([links[:, 0], links[:, 1]], schema=result)
+
+    return blocks.groupBy("lot", "rows", "columns").applyInArrow(compare, "a long, b long")
+
+
+def _links(sets: list[np.ndarray], is_row: np.ndarray, is_column: np.ndarray, root: np.ndarray, percent: int) -> np.ndarray:
+    """Places of similar sets, a row and a column each: one pair for each two components that meet here."""
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(is_column)
+    length = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), length)
+    _, gram, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only n-grams that a row shares with a column can count.
+    shared = (times > 1) & (np.bincount(gram, is_row[owner]) > 0) & (np.bincount(gram, is_column[owner]) > 0)
+    owner, gram = owner[shared[gram]], (np.cumsum(shared) - 1)[gram[shared[gram]]]
+    order = np.argsort(gram, kind="stable")
+    owner, gram = owner[order], gram[order]
+    both = np.zeros((len(rows), len(columns)), np.float32)
+    width = min(COLUMNS, int(shared.sum()))
+    for at in range(0, int(shared.sum()), COLUMNS):
+        some = slice(*np.searchsorted(gram, [at, at + COLUMNS]))
+        has = np.zeros((len(sets), width), np.float32)
+        has[owner[some], gram[some] - at] = 1
+        both += has[rows] @ has[columns].T
+    either = length[rows][:, None] + length[columns] - both
+    left, right = np.nonzero((100 * both >= percent * either) & (root[rows][:, None] != root[columns]))
+    pairs = np.c_[rows[left], columns[right]]
+    return pairs[np.unique(np.sort(root[pairs], axis=1), axis=0, return_index=True)[1]] if len(pairs) else pairs

@@ -16,8 +16,6 @@ import pyarrow as pa
 
 PORTION_BYTES = 2 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -46,7 +44,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     positions, times the inverse power of the first, depends on the span's
     values alone (all modulo 2^64).
     """
-    up, down = _powers(1 << max(10, int(len(values)).bit_length()))
+    up, down = _powers(1 << max(18, int(len(values)).bit_length()))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
@@ -74,7 +72,7 @@ class Words:
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """Words of the texts that lie in ``data`` between neighbouring ``offsets``."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = (data != 32) & (data - np.uint8(9) > 4)
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     edges = offsets[1:-1]
