@@ -10,8 +10,9 @@ or lateness cannot change a result.
 * Yearly counts: a streaming aggregation with the counts in the state store
   (one row per year and type, so the state stays small); each micro-batch
   emits its updated rows, written idempotently per batch, and the current
-  result is the latest emitted row of each key. There is no watermark, so a
-  late row of any year is still counted.
+  result is the latest emitted row of each key. Every hundredth batch writes
+  the counts of all keys, so a reader never needs older updates than that.
+  There is no watermark, so a late row of any year is still counted.
 * Export files: files are de-duplicated by ``file_id`` in the state store,
   so a file offered again after a restart is not read twice; each
   micro-batch parses and cleans its files and writes its rows and a log of
@@ -24,7 +25,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenzo import config
@@ -47,6 +48,10 @@ from recenzo.streaming.sources import stream_table
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "batch_id"
+#: Micro-batches from one full set of yearly counts to the next.
+FULL_COUNTS_EVERY = 100
+#: Parquet files of export bodies that one micro-batch parses; the rest wait for the next one.
+EXPORT_FILES_PER_BATCH = 64
 
 
 def _join(base: str, leaf: str) -> str:
@@ -129,6 +134,9 @@ def start_yearly_count_stream(catalog_stream: DataFrame, output_dir: str, trigge
     updates = _join(output_dir, "updates")
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FULL_COUNTS_EVERY == 0:
+            earlier = _latest_counts(batch.sparkSession, updates, batch_id)
+            batch = batch.unionByName(earlier.join(batch, _same_key(earlier, batch), "left_anti"))
         _overwrite_batch(batch, updates, batch_id)
 
     return (
@@ -141,12 +149,23 @@ def start_yearly_count_stream(catalog_stream: DataFrame, output_dir: str, trigge
     )
 
 
+def _same_key(left: DataFrame, right: DataFrame) -> Column:
+    return left["gads"].eqNullSafe(right["gads"]) & left[TYPE].eqNullSafe(right[TYPE])
+
+
+def _latest_counts(spark: SparkSession, updates: str, before: int | None = None) -> DataFrame:
+    """The latest count of every key, of all batches or those before one, read from the last full set on."""
+    written = spark.read.parquet(updates)
+    if before is None:
+        before = (written.agg(F.max(BATCH_COLUMN)).first()[0] or 0) + 1
+    full = (before - 1) // FULL_COUNTS_EVERY * FULL_COUNTS_EVERY
+    recent = written.filter(F.col(BATCH_COLUMN).between(full, before - 1))
+    return recent.groupBy("gads", TYPE).agg(F.max_by("skaits", BATCH_COLUMN).alias("skaits"))
+
+
 def current_yearly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest count of every (year, type) emitted so far."""
-    updates = spark.read.parquet(_join(output_dir, "updates"))
-    return updates.groupBy("gads", TYPE).agg(
-        F.max_by("skaits", BATCH_COLUMN).alias("skaits")
-    )
+    return _latest_counts(spark, _join(output_dir, "updates"))
 
 
 def stream_yearly_review_counts(
@@ -236,7 +255,7 @@ def run_export_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = EXPORT_FILES_PER_BATCH,
 ) -> ExportStreamRun:
     """Ingest ``export_files`` of ``data_dir`` as a stream, then write a list of all incomplete batches beside the outputs."""
     output_dir = output_dir or new_output_dir(spark, "stream-exports")

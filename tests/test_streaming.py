@@ -3,7 +3,8 @@
 Each test splits a table into several Parquet files in a folder it makes,
 streams part of them, restarts from the same checkpoint with more files
 (and, for exports, a file offered a second time), and compares the sinks
-with the batch results over the whole table.
+with the batch results over the whole table. Every restart repeats a
+micro-batch that was written but not committed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,15 @@ def split_into_files(table: pa.Table, folder: str, parts: int) -> list[str]:
     return paths
 
 
+def forget_last_commit(out: str) -> None:
+    """Leave a stream's last micro-batch written but not committed, as a stop between the two does."""
+    commits = os.path.join(out, "checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 @pytest.fixture(scope="module")
 def catalog(data_root):
     return pq.read_table(os.path.join(data_root, "odd", "catalog_records.parquet"))
@@ -54,6 +64,7 @@ def test_clean_stream_survives_restart(spark, catalog, data_root, tmp_path):
                 os.link(p, target)
         stream = stream_parquet(spark, source, max_files_per_trigger=1)
         jobs._run_until_done(jobs.start_clean_stream(stream, out))
+        forget_last_commit(out)
     order = load_clean(spark, os.path.join(data_root, "odd")).columns
     run = jobs.clean_stream_run(spark, out, order[: order.index("visas_personas")])
     folder = os.path.join(data_root, "odd")
@@ -61,7 +72,8 @@ def test_clean_stream_survives_restart(spark, catalog, data_root, tmp_path):
     assert spark_tuples(run.rejects()) == spark_tuples(load_rejects(spark, folder))
 
 
-def test_yearly_stream_survives_restart(spark, catalog, data_root, tmp_path):
+def test_yearly_stream_survives_restart(spark, catalog, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FULL_COUNTS_EVERY", 3)
     staging = str(tmp_path / "staging")
     source = str(tmp_path / "source")
     os.makedirs(source)
@@ -74,6 +86,7 @@ def test_yearly_stream_survives_restart(spark, catalog, data_root, tmp_path):
                 os.link(p, target)
         stream = stream_parquet(spark, source, max_files_per_trigger=1)
         jobs._run_until_done(jobs.start_yearly_count_stream(stream, out))
+        forget_last_commit(out)
     got = jobs.current_yearly_counts(spark, out).select("gads", "skaits", "recenzijas_tips")
     want = yearly_review_counts(spark, os.path.join(data_root, "odd"))
     assert spark_tuples(got) == spark_tuples(want)
@@ -95,6 +108,7 @@ def test_export_stream_reads_each_file_once(spark, data_root, tmp_path):
             os.link(p, os.path.join(source, os.path.basename(p)))
         stream = stream_parquet(spark, source, max_files_per_trigger=1)
         jobs._run_until_done(jobs.start_export_stream(stream, out))
+        forget_last_commit(out)
     run = jobs.export_stream_run(spark, out)
     batch_run = run_csv_cleaning_job(spark, read_table(spark, folder, "export_files"), str(tmp_path / "batch")).run
     assert spark_tuples(run.clean()) == spark_tuples(batch_run.clean())
