@@ -1,24 +1,30 @@
 """Toxic texts, found by a linear classifier over character runs.
 
-The features are the distinct runs of five bytes of a text, in lower case. Each is
+The features are the distinct runs of a few characters of a text, in lower case. Each is
 scaled by its naive Bayes log-count ratio, the logarithm of how much commoner it is in
-toxic than in clean texts, and a logistic regression weighs the scaled features.
+toxic than in clean texts, and a logistic regression weighs the scaled features. How many
+characters a run has is chosen by cross-validation on the labelled texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recenzo.llm.tables import batch, saved
+from recenzo.llm.tables import saved
 from recenzo.llm.words import mix, portions
 
-RUN = 5
+#: Characters of a run, to choose from.
+RUNS = (3, 4, 5, 6, 7, 8)
+#: Parts of the labelled texts; each is judged by what the others teach. Equal texts share a part.
+FOLDS = 5
 FEATURE_BITS = 20
 FEATURES = 1 << FEATURE_BITS
 #: Labelled rows that the classifier is fitted on, at most; those with the smallest hashes of their ids.
@@ -27,30 +33,41 @@ SAMPLE_ROWS = 20_000
 KEPT_FEATURES = 1024
 STEPS = 100
 
-_FOLD = np.arange(256, dtype=np.uint64)
-_FOLD[65:91] += 32
-_FOLD[9:14] = 32
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
 class Classifier:
-    """``weights`` of the features, already scaled, and the ``bias``."""
+    """``weights`` of the features, already scaled, the ``bias``, and the characters of a ``run``."""
 
     weights: np.ndarray
     bias: float
+    run: int
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _folded() -> np.ndarray:
+    """For every code point its lower-case letter, or a space if it is white space of ASCII."""
+    folded = np.arange(0x110000, dtype=np.uint64)
+    folded[:0x20000] = [ord(chr(i).lower()[0]) for i in range(0x20000)]  # no later letter has two cases
+    folded[9:14] = 32
+    return folded
+
+
+def _features(data: np.ndarray, offsets: np.ndarray, run: int, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text number and feature of every distinct run of every text, or only of ``kept`` features."""
-    if len(data) < RUN:
+    raw = data.tobytes()
+    texts = [raw[start:stop].decode("utf-8", "replace") for start, stop in pairwise(offsets.tolist())]
+    codes = _folded()[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
+    if len(codes) < run:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    folded = _FOLD[data]
-    runs = folded[: len(data) - RUN + 1].copy()
-    for i in range(1, RUN):
-        runs = (runs << np.uint64(8)) | folded[i : len(data) - RUN + 1 + i]
+    runs = codes[: len(codes) - run + 1].copy()
+    for i in range(1, run):
+        runs *= _BASE
+        runs += codes[i : len(codes) - run + 1 + i]
     found = (mix(runs) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    use = text[: len(runs)] == text[RUN - 1 :]
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    use = text[: len(runs)] == text[run - 1 :]
     if kept is not None:
         use &= kept[found]
     pairs = np.sort(text[: len(runs)][use] << FEATURE_BITS | found[use])
@@ -62,7 +79,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """Fit on at most ``SAMPLE_ROWS`` labelled rows of ``docs``, with their whole texts.
 
     Null labels are left out; a row labelled twice is toxic if any label says so. Without both
-    toxic and clean rows, every text gets the share of toxic labels as its score.
+    toxic and clean rows, every text gets the share of toxic labels as its score. Of the run
+    lengths, the one whose classifiers judge the texts they have not seen best is taken.
     """
     sample = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
@@ -70,59 +88,91 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         .groupBy("id").agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
     )
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id")
+    part = (2 * F.pmod(F.xxhash64("text"), F.lit(FOLDS)) + F.col("toxic")).cast("int").alias("part")
+    learned = saved(texts.select("text", part), "toxicity-sample")
+    rows = np.zeros(2 * FOLDS, np.int64)
+    for part, count in learned.groupBy("part").count().collect():
+        rows[part] = count
+    clean, toxic = rows.reshape(FOLDS, 2).sum(0).tolist()
+    if not toxic or not clean:
+        share = (toxic + 1) / (toxic + clean + 2) if not toxic and not clean else toxic / (toxic + clean)
+        return Classifier(np.zeros(FEATURES, np.float32), float(np.log(max(share, 1e-6) / max(1 - share, 1e-6))), RUNS[0])
+    return min((_fit_runs(learned, rows, run) for run in RUNS), key=lambda fitted: fitted[0])[1]
+
 
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_runs(learned: DataFrame, rows: np.ndarray, run: int) -> tuple[float, Classifier]:
+    """The classifier over runs of ``run`` characters, after its mean loss on texts held out from learning.
+
+    A ``part`` of ``learned`` is twice the fold, plus one for toxic texts; ``rows`` has their sizes.
+    """
+    names = [f"part_{i}" for i in range(2 * FOLDS)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2 * FOLDS, FEATURES), np.int32)
         for b in batches:
+            parts = b.column(1).to_numpy()
             for start, stop, data, offsets in portions(b.column(0)):
-                text, feature = _features(data, offsets)
-                first = np.searchsorted(text, np.arange(stop - start + 1)).astype(np.int32)
-                yield pa.record_batch({"toxic": b.column(1).slice(start, stop - start), "features": pa.ListArray.from_arrays(first, feature.astype(np.int32))})
-
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample), "id").select("text", "toxic")
-    learned = saved(texts.mapInArrow(runs_of, "toxic int, features array<int>"), "toxicity-sample")
-    totals = dict(learned.groupBy("toxic").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    if not toxic or not clean:
-        share = (toxic + 1) / (toxic + clean + 2) if not toxic and not clean else toxic / (toxic + clean)
-        return Classifier(np.zeros(FEATURES, np.float32), float(np.log(max(share, 1e-6) / max(1 - share, 1e-6))))
-
-    seen_toxic, seen_clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    ratio = F.log((seen_toxic + 1) / (toxic + 2)) - F.log((seen_clean + 1) / (clean + 2))
-    told = (
-        learned.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-        .agg(ratio.alias("ratio"), F.count("*").alias("texts"))
-        .orderBy(F.desc(F.abs("ratio") * F.sqrt("texts")), "feature").limit(KEPT_FEATURES)
-    )
-    ratios = np.zeros(FEATURES)
-    for row in told.collect():
-        ratios[row["feature"]] = row["ratio"]
-    kept = ratios != 0
+                text, feature = _features(data, offsets, run)
+                np.add.at(seen, (parts[start:stop][text], feature), 1)
+        found = np.flatnonzero(seen.any(0)).astype(np.int32)
+        for at in range(0, len(found), 1 << 16):
+            some = found[at : at + (1 << 16)]
+            yield pa.record_batch([some, *seen[:, some]], ["feature", *names])
+
+    counts = learned.mapInArrow(count, ", ".join(f"{c} int" for c in ["feature", *names]))
+    table = counts.groupBy("feature").agg(*[F.sum(c).cast("int").alias(c) for c in names]).toArrow()  # at most FEATURES rows
+    seen = np.zeros((2 * FOLDS, FEATURES), np.int32)
+    for i, name in enumerate(names):
+        seen[i, table["feature"].to_numpy()] = table[name].to_numpy()
+    learns = np.repeat(~np.eye(FOLDS, FOLDS + 1, dtype=bool), 2, axis=0)  # the last column learns from all parts
+    ratios = np.stack([_ratios(seen[some], rows[some]) for some in learns.T], axis=1)
+    kept = ratios.any(1)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            lists = b.column(1)
-            flat, first = lists.flatten().to_numpy(), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-            use = kept[flat]
-            yield pa.record_batch({"toxic": b.column(0), "features": pa.ListArray.from_arrays(np.r_[0, np.cumsum(use)][first].astype(np.int32), flat[use])})
+            for start, stop, data, offsets in portions(b.column(0)):
+                text, feature = _features(data, offsets, run, kept)
+                first = np.searchsorted(text, np.arange(stop - start + 1)).astype(np.int32)
+                yield pa.record_batch({"part": b.column(1).slice(start, stop - start), "features": pa.ListArray.from_arrays(first, feature.astype(np.int32))})
 
-    rows = learned.mapInArrow(keep, "toxic int, features array<int>").toArrow()
-    lists = rows["features"].combine_chunks()
-    return _fit(rows["toxic"].to_numpy(), lists.value_lengths().to_numpy(), lists.flatten().to_numpy(), ratios)
+    texts = learned.mapInArrow(keep, "part int, features array<int>").toArrow()
+    part, lists = texts["part"].to_numpy(), texts["features"].combine_chunks()
+    has = np.zeros((len(part), np.count_nonzero(kept)), np.float32)
+    has[np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()), (np.cumsum(kept) - 1)[lists.flatten().to_numpy()]] = 1
+    scaled, biases = _fit(has, part % 2, learns[part], ratios[kept])
+    fold = part // 2
+    margins = (has @ scaled.astype(np.float32) + biases)[np.arange(len(part)), fold]
+    weights = np.zeros(FEATURES, np.float32)
+    weights[kept] = scaled[:, -1]
+    return float(np.logaddexp(0, np.where(part % 2 == 1, -margins, margins)).mean()), Classifier(weights, float(biases[-1]), run)
 
 
-def _fit(toxic: np.ndarray, lengths: np.ndarray, feature: np.ndarray, ratios: np.ndarray) -> Classifier:
-    """Logistic regression by gradient steps whose sizes adapt to each weight."""
-    text, value = np.repeat(np.arange(len(toxic)), lengths), ratios[feature]
-    weights, squares, bias, bias_squares = np.zeros(FEATURES), np.full(FEATURES, 1e-8), 0.0, 1e-8
+def _ratios(seen: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log-count ratios of the features that tell most, and 0 for the others; clean and toxic parts take turns."""
+    clean, toxic = seen[::2].sum(0), seen[1::2].sum(0)
+    ratio = np.log((toxic + 1) / (rows[1::2].sum() + 2)) - np.log((clean + 1) / (rows[::2].sum() + 2))
+    told = np.abs(ratio) * np.sqrt(clean + toxic)
+    return np.where(np.isin(np.arange(FEATURES), np.argsort(-told, kind="stable")[:KEPT_FEATURES]) & (told > 0), ratio, 0)
+
+
+def _fit(has: np.ndarray, toxic: np.ndarray, learns: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regressions by gradient steps whose sizes adapt to each weight: scaled weights and biases.
+
+    Each column of ``learns`` says which texts one regression learns from, and that of ``ratios`` scales its features.
+    """
+    weights, squares = np.zeros(ratios.shape), np.full(ratios.shape, 1e-8)
+    bias, bias_squares = np.zeros(ratios.shape[1]), np.full(ratios.shape[1], 1e-8)
+    share = learns / np.maximum(learns.sum(0), 1)
     for _ in range(STEPS):
-        margin = np.bincount(text, weights[feature] * value, len(toxic)) + bias
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / len(toxic)
-        slope = np.bincount(feature, error[text] * value, FEATURES) + 1e-5 * weights
+        margin = has @ (weights * ratios).astype(np.float32) + bias
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[:, None]) * share
+        slope = has.T @ error.astype(np.float32) * ratios + 1e-5 * weights
         squares += slope**2
         weights -= 0.1 * slope / np.sqrt(squares)
-        bias_squares += error.sum() ** 2
-        bias -= 0.5 * error.sum() / np.sqrt(bias_squares)
-    return Classifier((weights * ratios).astype(np.float32), float(bias))
+        bias_squares += error.sum(0) ** 2
+        bias -= 0.5 * error.sum(0) / np.sqrt(bias_squares)
+    return weights * ratios, bias
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier, text_column: str = "text") -> DataFrame:
@@ -132,7 +182,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text_column: str = "
     ``docs`` named ``score`` is replaced.
     """
     docs = docs.drop("score")
-    weights, bias = classifier.weights, classifier.bias
+    weights, bias, run = classifier.weights, classifier.bias, classifier.run
     place = docs.columns.index(text_column)
     kept = weights != 0
 
@@ -140,7 +190,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text_column: str = "
         for b in batches:
             margins = np.full(b.num_rows, bias)
             for start, stop, data, offsets in portions(b.column(place)):
-                text, feature = _features(data, offsets, kept)
+                text, feature = _features(data, offsets, run, kept)
                 margins[start:stop] += np.bincount(text, weights[feature], stop - start)
             yield b.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(margins, -700, 700)))))
 

@@ -168,6 +168,21 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert all((r["score"] >= 0.5) == (r["toxic"] == 1) for r in scored if r["doc_id"] < 600) and all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_toxic_word_of_common_cyrillic_letter_runs(spark):
+    # Made-up words of six letters, so that short runs are everywhere, and a made-up insult of the same letters.
+    draw = random.Random(4)
+    rows = []
+    for i in range(800):
+        words = ["".join(draw.choices("абвгде", k=7)) for _ in range(60)]
+        if i % 4 == 0:
+            words[draw.randrange(60)] = draw.choice(["бегадва", "БЕГАДВА"])
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    classifier = learn_toxicity(table.drop("toxic"), table.filter("doc_id % 5 != 0").select("doc_id", "toxic"))
+    unseen = score_toxicity(table.filter("doc_id % 5 = 0"), classifier).collect()
+    assert sum((r["score"] >= 0.5) == (r["toxic"] == 1) for r in unseen) >= 0.95 * len(unseen)
+
+
 def test_every_prefix_of_the_mix_is_fair(spark):
     shares = period_shares({"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05, "d": 1e-9})
     period, taken = sum(shares.values()), dict.fromkeys(shares, 0)
