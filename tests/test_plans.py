@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 
 from recenzo.operators.fields import select_analysis_columns
 from recenzo.plans.cleaning import screened_rows
+from recenzo.plans.exports import saved_outcomes
 from recenzo.sources.catalog import read_catalog
+from recenzo.sources.results_csv import write_csv
 
 
 def plan_text(df) -> str:
@@ -44,3 +46,13 @@ def test_cleaning_plan_has_no_shuffle_and_no_python(spark, data_root, tmp_path):
 def test_scan_is_narrow_whatever_the_table_size(spark, data_root):
     plan = plan_text(select_analysis_columns(read_catalog(spark, os.path.join(data_root, "sf0.001"))))
     assert "Exchange" not in plan
+
+
+def test_saved_results_are_read_whole(spark, tmp_path):
+    shared = "record_id long, gads_008 string, raksta_nosaukums_245_a string, prieksmets_zanrs_655_a string, valoda_041 string"
+    write_csv(spark.createDataFrame([(1, "2001", "T", "g", "lav", ["X"], "Film")], shared + ", visas_personas array<string>, recenzijas_tips string"), str(tmp_path / "clean"))
+    write_csv(spark.createDataFrame([(2, "2001", "T", "g", "lav", "why")], shared + ", filter_reason string"), str(tmp_path / "rejects"))
+    plan = plan_text(saved_outcomes(spark, str(tmp_path / "clean"), str(tmp_path / "rejects")))
+    scans = [line for line in plan.splitlines() if "FileScan csv" in line]
+    assert len(scans) == 2 and all("valoda_041" in line.split("[", 1)[1].split("]")[0] for line in scans)
+    assert "from_json" in plan
