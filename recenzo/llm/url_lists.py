@@ -30,6 +30,13 @@ def _patterns(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, below))
 
 
+def _listed(pattern: Column) -> Column:
+    """A pattern as URLs are compared with it: the host in lower case, the folders as written."""
+    written = F.trim(pattern)
+    host = F.substring_index(written, "/", 1)
+    return F.concat(F.lower(host), written.substr(F.length(host) + 1, F.length(written)))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries (pattern, listed_at, action) into pattern, action, valid_from, valid_to.
 
@@ -37,7 +44,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     and time, ``block`` wins over ``allow``. Entries with a null are left out.
     """
     dated = (
-        entries.select(F.lower(F.trim("pattern")).alias("pattern"), "listed_at", "action").dropna()
+        entries.select(_listed(F.col("pattern")).alias("pattern"), "listed_at", "action").dropna()
         .groupBy("pattern", F.col("listed_at").alias("valid_from")).agg(F.max("action").alias("action"))
     )
     following = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))
@@ -48,7 +55,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
     """Whether each capture was allowed when it was fetched.
 
     ``entries`` has pattern (``example.org``, which covers the hosts below it, or
-    ``example.org/folder``), listed_at, and action (``block`` or ``allow``). Returns the id,
+    ``example.org/folder``, whose case counts in the folder only), listed_at, and action (``block`` or ``allow``). Returns the id,
     the URL, the fetch time, ``allowed``, and the ``pattern`` that decided with the time since
     when it held (null if none did). Captures without a URL or time match nothing and are
     allowed. Rows that repeat id, URL and time are one capture.

@@ -209,6 +209,13 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert got == {i: want for i, _, _, want in pages}
 
 
+def test_folders_of_url_lists_keep_their_case(spark):
+    entries = spark.createDataFrame([("Example.org/News", "block")], "pattern string, action string").withColumn("listed_at", F.timestamp_seconds(F.lit(1)))
+    urls = ["http://example.org/News/x", "http://EXAMPLE.org/News", "http://example.org/news/x"]
+    captures = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("fetched_at", F.timestamp_seconds(F.lit(2)))
+    assert {r["page_id"]: r["allowed"] for r in judge_captures(captures, entries).collect()} == {0: False, 1: False, 2: True}
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
