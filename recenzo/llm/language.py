@@ -38,20 +38,21 @@ def _letter_vectors(letters: np.ndarray) -> np.ndarray:
 
 
 def _profiles(texts: list[str], owner: np.ndarray, owners: int) -> np.ndarray:
-    """Sum of the run vectors of the texts of each owner."""
+    """Sum of the run vectors of the texts of each owner; no run reaches into the next text."""
     joined = " " + " ".join(texts) + " "
     codes = _letters()[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    of = np.repeat(owner, [len(t) + 1 for t in texts])
-    of = np.r_[of[:1], of]
+    text = np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+    text = np.r_[text[:1], text]
     keep = np.r_[True, (codes[1:] != GAP) | (codes[:-1] != GAP)]
-    codes, of = codes[keep], of[keep]
+    codes, text = codes[keep], text[keep]
     if len(codes) < 3:
         return np.zeros((owners, DIMENSIONS), np.float32)
     letters = np.flatnonzero(np.bincount(codes))
     place = np.zeros(letters[-1] + 1, np.int64)
     place[letters] = np.arange(len(letters))
     codes, n = place[codes], len(letters)
-    runs, of = (codes[:-2] * n + codes[1:-1]) * n + codes[2:], of[1:-1]
+    whole = text[1:-1] == text[2:]
+    runs, of = ((codes[:-2] * n + codes[1:-1]) * n + codes[2:])[whole], owner[text[1:-1][whole]]
     if n**3 <= DENSE_RUNS:
         distinct = np.flatnonzero(np.bincount(runs))
         place = np.zeros(n**3, np.int64)

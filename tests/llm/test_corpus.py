@@ -183,6 +183,16 @@ def test_toxic_word_of_common_cyrillic_letter_runs(spark):
     assert sum((r["score"] >= 0.5) == (r["toxic"] == 1) for r in unseen) >= 0.95 * len(unseen)
 
 
+def test_language_scores_do_not_depend_on_neighbours(spark):
+    # Made-up texts of a few letters, read once in each order.
+    rows = [(i, t, "aa" if i % 2 else "bb") for i, t in enumerate(["ab", "ca", "b", "abba cab", "", "12", "dac", "bad", "c", "dd a"])]
+    found = []
+    for some in (rows, rows[::-1]):
+        table = spark.createDataFrame(some, "doc_id long, text string, lang string").coalesce(1)
+        found.append({r["doc_id"]: (r["lang_pred"], round(r["score"], 4)) for r in identify_language(table, F.lit(True)).collect()})
+    assert found[0] == found[1]
+
+
 def test_every_prefix_of_the_mix_is_fair(spark):
     shares = period_shares({"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05, "d": 1e-9})
     period, taken = sum(shares.values()), dict.fromkeys(shares, 0)
