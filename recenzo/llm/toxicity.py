@@ -120,14 +120,27 @@ def _fit_runs(learned: DataFrame, rows: np.ndarray, run: int) -> tuple[float, Cl
             some = found[at : at + (1 << 16)]
             yield pa.record_batch([some, *seen[:, some]], ["feature", *names])
 
-    counts = learned.mapInArrow(count, ", ".join(f"{c} int" for c in ["feature", *names]))
-    table = counts.groupBy("feature").agg(*[F.sum(c).cast("int").alias(c) for c in names]).toArrow()  # at most FEATURES rows
-    seen = np.zeros((2 * FOLDS, FEATURES), np.int32)
-    for i, name in enumerate(names):
-        seen[i, table["feature"].to_numpy()] = table[name].to_numpy()
     learns = np.repeat(~np.eye(FOLDS, FOLDS + 1, dtype=bool), 2, axis=0)  # the last column learns from all parts
-    ratios = np.stack([_ratios(seen[some], rows[some]) for some in learns.T], axis=1)
-    kept = ratios.any(1)
+
+    def tell(table: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features of ``table`` that tell most, for any column of ``learns``, with their counts and ratios."""
+        order = np.argsort(table["feature"].to_numpy())
+        feature, seen = table["feature"].to_numpy()[order], np.stack([table[c].to_numpy()[order] for c in names])
+        ratios = np.stack([_ratios(seen[some], rows[some]) for some in learns.T], axis=1)
+        some = ratios.any(1)
+        return feature[some], seen[:, some], ratios[some]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            feature, seen, _ = tell(b)
+            yield pa.record_batch([feature, *seen], ["feature", *names])
+
+    schema = ", ".join(f"{c} int" for c in ["feature", *names])
+    counts = learned.mapInArrow(count, schema).groupBy("feature").agg(*[F.sum(c).cast("int").alias(c) for c in names])
+    feature, _, ratios = tell(counts.mapInArrow(thin, schema).toArrow())
+    place = np.full(FEATURES, -1, np.int32)
+    place[feature] = np.arange(len(feature))
+    kept = place >= 0
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -138,13 +151,13 @@ def _fit_runs(learned: DataFrame, rows: np.ndarray, run: int) -> tuple[float, Cl
 
     texts = learned.mapInArrow(keep, "part int, features array<int>").toArrow()
     part, lists = texts["part"].to_numpy(), texts["features"].combine_chunks()
-    has = np.zeros((len(part), np.count_nonzero(kept)), np.float32)
-    has[np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()), (np.cumsum(kept) - 1)[lists.flatten().to_numpy()]] = 1
-    scaled, biases = _fit(has, part % 2, learns[part], ratios[kept])
+    has = np.zeros((len(part), len(feature)), np.float32)
+    has[np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()), place[lists.flatten().to_numpy()]] = 1
+    scaled, biases = _fit(has, part % 2, learns[part], ratios)
     fold = part // 2
     margins = (has @ scaled.astype(np.float32) + biases)[np.arange(len(part)), fold]
     weights = np.zeros(FEATURES, np.float32)
-    weights[kept] = scaled[:, -1]
+    weights[feature] = scaled[:, -1]
     return float(np.logaddexp(0, np.where(part % 2 == 1, -margins, margins)).mean()), Classifier(weights, float(biases[-1]), run)
 
 
@@ -153,7 +166,7 @@ def _ratios(seen: np.ndarray, rows: np.ndarray) -> np.ndarray:
     clean, toxic = seen[::2].sum(0), seen[1::2].sum(0)
     ratio = np.log((toxic + 1) / (rows[1::2].sum() + 2)) - np.log((clean + 1) / (rows[::2].sum() + 2))
     told = np.abs(ratio) * np.sqrt(clean + toxic)
-    return np.where(np.isin(np.arange(FEATURES), np.argsort(-told, kind="stable")[:KEPT_FEATURES]) & (told > 0), ratio, 0)
+    return np.where(np.isin(np.arange(len(told)), np.argsort(-told, kind="stable")[:KEPT_FEATURES]) & (told > 0), ratio, 0)
 
 
 def _fit(has: np.ndarray, toxic: np.ndarray, learns: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
