@@ -11,7 +11,9 @@ from recenzo.llm.language import identify_language
 from recenzo.llm.mixing import mix_sources
 from recenzo.llm.near_duplicates import link_near_duplicates
 from recenzo.llm.passages import remove_repeats
+from recenzo.llm.periodic_runs import collapse_runs
 from recenzo.llm.pieces import encode_pieces
+from recenzo.llm.token_counts import count_tokens
 from recenzo.llm.token_files import read_token_file, write_token_file
 from recenzo.llm.toxicity import learn_toxicity, score_toxicity
 from recenzo.llm.vector_forest import nearest_vectors
@@ -89,3 +91,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in a mix of the sources by the square roots of their sizes."""
     return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and vocabulary pieces of every document, and whether it is longer than a context of 4,096 tokens."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and digests of all and of the collapsed text."""
+    found = collapse_runs(docs)
+    # Runs are in order, so the first among equals has the smallest start, then the smallest period.
+    most = F.expr("""aggregate(runs, CAST(NULL AS STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>), (best, run) ->
+        IF(best IS NULL OR run.length * best.period > best.length * run.period, run, best))""")
+    lines = F.expr("array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs", "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
