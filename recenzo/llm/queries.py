@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recenzo.llm.collocations import find_collocations
 from recenzo.llm.language import identify_language
 from recenzo.llm.mixing import mix_sources
 from recenzo.llm.near_duplicates import link_near_duplicates
@@ -93,6 +94,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that stick together most in each language."""
+    return find_collocations(read_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and vocabulary pieces of every document, and whether it is longer than a context of 4,096 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
