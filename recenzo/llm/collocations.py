@@ -10,7 +10,8 @@ is partitioned vertically:
 2. All other prefixes are dealt into groups that fit the memory.
 3. Each group's subtrees are built on their own, and phrases are read from leaf totals.
 
-Equal suffixes of a portion of texts travel as one row with their number.
+Suffixes travel packed: those of a portion of texts that begin with the same word are one
+row, and equal ones among them are one entry with their number.
 """
 
 from __future__ import annotations
@@ -89,15 +90,16 @@ def _within(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return np.isin(values, chosen) if len(chosen) else np.zeros(len(values), bool)
 
 
-def _totals(columns: dict[str, np.ndarray], words: pa.Array, languages: pa.Array, depth: int) -> pa.Table:
-    """Equal rows as one with their number, words and languages written out."""
+def _totals(columns: dict[str, np.ndarray]) -> pa.Table:
+    """Equal rows as one, with their number ``n``."""
     table = pa.table(columns)
-    table = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-    out = {"lang": languages.take(table["lang"])}
-    for at in range(depth):
-        word = table[f"w{at}"].combine_chunks()
-        out[f"w{at}"] = words.take(pc.if_else(pc.less(word, 0), None, word)).cast(pa.string())
-    return pa.table(out | {c: table[c] for c in table.column_names if c not in out} | {"n": table["count_all"]})
+    return table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+
+
+def _spelled(texts: pa.Array, places: pa.ChunkedArray) -> pa.Array:
+    """The texts at ``places``; null for -1."""
+    places = places.combine_chunks()
+    return texts.take(pc.if_else(pc.less(places, 0), None, places)).cast(pa.string())
 
 
 def _count_prefixes(texts: DataFrame, depth: int, heavy: np.ndarray) -> DataFrame:
@@ -111,7 +113,9 @@ def _count_prefixes(texts: DataFrame, depth: int, heavy: np.ndarray) -> DataFram
                 if depth > 1:
                     chosen &= _within(hashes[-2], heavy)
                 columns = {"lang": language, "prefix": hashes[-1].view(np.int64)} | {f"w{i}": w for i, w in enumerate(following)}
-                yield from _totals({c: v[chosen] for c, v in columns.items()}, words, languages, depth).to_batches()
+                table = _totals({c: v[chosen] for c, v in columns.items()})
+                spelled = [_spelled(languages, table["lang"]), *[_spelled(words, table[n]) for n in names]]
+                yield from pa.table([*spelled, table["prefix"], table["n"]], names=["lang", *names, "prefix", "n"]).to_batches()
 
     names = [f"w{i}" for i in range(depth)]
     rows = texts.mapInArrow(count, ", ".join(["lang string", *[f"{n} string" for n in names], "prefix long", "n long"]))
@@ -137,6 +141,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, budget: in
     groups = 1 + int((sizes.agg(F.sum("n")).first()[0] or 0) / (FILLED * budget))
     names = [f"w{i}" for i in range(longest)]
 
+    packed = ["lang", "w0", "group", "root"]
+
     def find_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for words, language, following, languages in _words(b.column(1), b.column(0), longest):
@@ -147,12 +153,30 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, budget: in
                     prefix, root = np.where(lengthen, longer, prefix), root + lengthen.astype(np.int8)
                 group = (prefix % np.uint64(groups)).astype(np.int64)
                 chosen = following[1] >= 0  # single words are counted already
+                if not chosen.any():
+                    continue
                 columns = {"lang": language, "group": group, "root": root} | dict(zip(names, following, strict=True))
-                yield from _totals({c: v[chosen] for c, v in columns.items()}, words, languages, longest).to_batches()
-
-    suffixes = texts.mapInArrow(find_suffixes, ", ".join(["lang string", *[f"{n} string" for n in names], "group long", "root byte", "n long"]))
-
-    def read_tree(leaves: pa.Table) -> pa.Table:
+                table = _totals({c: v[chosen] for c, v in columns.items()}).sort_by([(c, "ascending") for c in (*packed, *names[1:])])
+                keys = np.array([table[c] for c in packed])
+                edges = np.r_[np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]), len(table)]
+                first = table.take(edges[:-1])
+                after = pc.binary_join_element_wise(*[_spelled(words, table[n]) for n in names[1:]], " ", null_handling="skip")
+                after, times = (pa.ListArray.from_arrays(pa.array(edges, pa.int32()), x) for x in (after, table["n"].combine_chunks().cast(pa.int32())))
+                yield pa.RecordBatch.from_arrays(
+                    [_spelled(languages, first["lang"]), _spelled(words, first["w0"]), *[first[c].combine_chunks() for c in packed[2:]], pc.binary_join(after, "\n"), times],
+                    names=[*packed, "after", "times"])
+
+    suffixes = texts.mapInArrow(find_suffixes, "lang string, w0 string, group long, root byte, after string, times array<int>")
+
+    def read_tree(branches: pa.Table) -> pa.Table:
+        after = pc.split_pattern(branches["after"].combine_chunks(), "\n")
+        branch = pc.list_parent_indices(after)
+        suffixes = pa.table({c: branches[c].take(branch) for c in ("lang", "w0", "root")} | {"after": after.flatten(), "n": branches["times"].combine_chunks().flatten()})
+        leaves = suffixes.group_by(["lang", "w0", "root", "after"], use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+        after = pc.split_pattern(leaves["after"].combine_chunks(), " ")
+        begin, size, word = after.offsets.to_numpy()[:-1], after.value_lengths().to_numpy(), after.flatten()
+        for at, name in enumerate(names[1:]):
+            leaves = leaves.append_column(name, word.take(pa.array(begin + at, mask=size <= at)))
         found = []
         for length in range(longest, 1, -1):
             # Prefixes that were lengthened further have their leaves in several groups, and are counted already.
