@@ -33,6 +33,8 @@ BUDGET = 1_000_000
 #: Groups are filled to this share, so that one large prefix more still fits.
 FILLED = 0.25
 PORTION_BYTES = 8 << 20
+#: Shares of a language's phrases that are ranked apart before the language as a whole.
+SHARES = 32
 
 _OUTSIDE, _INSIDE, _BREAK = 0, 1, 2
 _KIND = np.full(256, _INSIDE, np.uint8)
@@ -230,6 +232,9 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: i
     longer = several.filter("words > 2").select("lang", inner, F.col("a").alias("longer")).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = weakest.join(longer, ["lang", "phrase"], "left").filter(F.col("longer").isNull() | (100 * F.col("longer") < part_percent * F.col("a")))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+    # First the best of every share of a language, so that the last step reads as many rows at any size.
+    best = kept.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
