@@ -11,15 +11,18 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 import re
 import unicodedata
 from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recenzo import config
 from recenzo.plans import exports
+from recenzo.sources.export_text import _read_lines, read_export_path
 
 from helpers import as_tuples
 
@@ -91,6 +94,12 @@ def test_file_profile_matches_csv_module(spark, folder, files):
     assert as_tuples(got.collect(), got.columns) == as_tuples(want, got.columns)
 
 
+def test_reading_reports_the_records_of_each_file(spark, folder, files, tmp_path):
+    exports.read_catalog_csv(spark, folder, str(tmp_path / "report"))
+    want = {f["file_id"]: (len(rows), sum(len(r) < len(header) for r in rows)) for f in files for _, header, rows in [parse_body(f["body"])]}
+    assert {r["file_id"]: (r["records"], r["short_records"]) for r in spark.read.parquet(str(tmp_path / "report")).collect()} == want
+
+
 def test_batch_reconciliation(spark, folder, files):
     batches = pq.read_table(os.path.join(folder, "export_batches.parquet")).to_pylist()
     want = []
@@ -144,6 +153,42 @@ def test_delivered_job_equals_model_over_parsed_files(spark, folder, files):
     assert as_tuples(got.collect(), got.columns) == as_tuples(clean, got.columns)
 
 
+def big_export(draw: random.Random, rows: int) -> str:
+    """A made-up export file with quotes, line breaks and separators in unlucky places."""
+    parts = ["a", "$$aOzola, Ieva$$4aut", '""', ";", "\n", "\r\n", "NA", " x ", '"";""', '""\n""', "ā"]
+    lines = ["record_id;AUTORS (100);PIEZĪMES (546);GADS (008)"]
+    for i in range(rows):
+        cells = [str(i)]
+        for _ in range(draw.choice([0, 2, 3, 3, 3])):
+            text = "".join(draw.choices(parts, k=draw.randint(0, 6)))
+            plain = text.replace('""', "'").replace(";", ",").replace("\r", "").replace("\n", " ")
+            cells.append(draw.choice([f'"{text}"', f'"{text}"tail"x', plain, f"{plain} " + 'in"ner', ""]))
+        lines.append(";".join(cells) + draw.choice(["", "", "\r", "\n"]))
+    return "\n".join(lines)
+
+
+@pytest.mark.parametrize("ending", ["", "\n", '\n9;"never closed\n8;x;"'])
+def test_large_files_are_read_in_stretches(spark, tmp_path, ending):
+    draw = random.Random(len(ending))
+    bodies = [big_export(draw, n) + ending for n in (3000, 40, 0)] + ["\ufeff\r\n\n" + big_export(draw, 5), ""]
+    (tmp_path / "in").mkdir()
+    for i, body in enumerate(bodies):
+        (tmp_path / "in" / f"{i}.csv").write_text(body, encoding="utf-8", newline="")
+    sizes = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1000"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        lines = _read_lines(spark, str(tmp_path / "in"))
+        assert lines.select("file_path", "stretch").distinct().count() > 30
+        got = read_export_path(spark, str(tmp_path / "in")).withColumn("file_id", F.regexp_extract("file_path", r"(\d+)\.csv", 1).cast("long"))
+        rows = got.collect()
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    columns = ["file_id", *COLUMNS]
+    assert as_tuples(rows, columns) == as_tuples(model_records([{"file_id": i, "body": b} for i, b in enumerate(bodies)]), columns)
+
+
 def test_export_files_on_disk_are_cleaned_and_reloaded(spark, tmp_path):
     # A made-up export: one review, one record by an editor, and a column of its own.
     head = "record_id;AUTORS (100);PRIEKŠMETS - ŽANRS (655);PIEZĪMES (546)"
