@@ -12,7 +12,9 @@ share as many more n-grams with a candidate before the two are compared.
    document that has it. This links large groups of copies without making all their pairs.
 4. Documents with the same main hub form a crowd. What is not linked yet in a crowd is
    compared with the whole crowd in blocks of bounded size, which return links only.
-5. Candidates from different crowds are compared unless they are linked already.
+5. Where an n-gram is common, its documents outside the crowd that most of them are in visit that
+   crowd: they are compared with it in blocks too, once for all the n-grams that lead there.
+6. Candidates that are left are compared unless they are linked already.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ COMPARE_COST = 50
 BLOCK_GRAMS = 250_000
 SET_GRAMS = 250
 COLUMNS = 4096
+#: N-grams that more sets have are common; the pairs that the others make are few for each set.
+COMMON = 32
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -140,7 +144,10 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     crowds = saved(hits.groupBy("same", "n", "hub").agg(F.count("*").alias("shared"))
                    .groupBy("same", "n").agg(F.max_by("hub", "shared").alias("crowd")), "crowds")
     links = saved(links.union(_compare_crowds(crowds, connect(links), texts, size, percent)), "crowd-links")
-    rest = _unlinked_candidates(hits.join(crowds.drop("n"), "same"), connect(links), percent).join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
+    roots = connect(links)
+    met = _open_matches(hits.join(crowds.drop("n"), "same"), roots)
+    links = saved(links.union(_compare_visits(met, crowds, roots, texts, size, percent)), "visit-links")
+    rest = _unlinked_candidates(met, percent).join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
     roots = connect(links.union(_compare(rest, texts, size, percent)))
 
     rooted = sets.select("id", "same", "n").join(roots, F.col("same") == F.col("node"), "left").select("id", "n", F.coalesce("root", "same").alias("root"))
@@ -176,15 +183,27 @@ def _alike(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
 
 
-def _unlinked_candidates(hits: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different crowds that share enough prefix n-grams and are in different components so far.
+def _open_matches(hits: DataFrame, roots: DataFrame) -> DataFrame:
+    """Matches of n-grams whose documents are in several components so far.
 
-    For each n-gram, the documents outside its largest component are paired with the
-    others; those of the largest component are never paired with one another.
+    ``main`` is the n-gram's largest component. ``host`` is the crowd that most of its
+    documents are in; n-grams that are not common have none.
     """
     rooted = hits.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "token", "matches", "crowd", F.coalesce("root", "same").alias("root"))
     groups = rooted.groupBy("token", "root").agg(F.count("*").alias("texts")).groupBy("token").agg(F.max_by("root", "texts").alias("main"), F.count("*").alias("roots"))
-    open_hits = saved(rooted.join(groups.filter("roots > 1").drop("roots"), "token"), "open-matches")
+    several = rooted.join(groups.filter("roots > 1").drop("roots"), "token")
+    hosts = several.groupBy("token", "crowd").agg(F.count("*").alias("texts")).groupBy("token").agg(F.max_by("crowd", "texts").alias("host"), F.sum("texts").alias("texts"))
+    return saved(several.join(hosts.filter(F.col("texts") > COMMON).drop("texts"), "token", "left"), "open-matches")
+
+
+def _unlinked_candidates(open_hits: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different crowds that share enough prefix n-grams and are in different components so far.
+
+    For each n-gram, the documents outside its largest component are paired with the
+    others; those of the largest component are never paired with one another. Documents of a
+    host have been compared with all who share the n-gram.
+    """
+    open_hits = open_hits.filter("host IS NULL OR crowd != host")
     outside = open_hits.filter("root != main")
     other = open_hits.select("token", *[F.col(c).alias(f"other_{c}") for c in ("same", "n", "matches", "crowd", "root")])
     pairs = outside.join(other, "token").filter("crowd != other_crowd AND root != other_root AND (other_root = main OR same < other_same)")
@@ -209,28 +228,41 @@ def _compare(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
 
 
 def _compare_crowds(crowds: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within crowds between sets in different components.
+    """Links within crowds: sets outside a crowd's largest component are compared with the whole crowd."""
+    members = crowds.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "crowd", F.coalesce("root", "same").alias("root"))
+    parts = members.groupBy("crowd", "root").agg(F.count("*").alias("sets"))
+    main = parts.groupBy("crowd").agg(F.max_by("root", "sets").alias("main"), F.count("*").alias("roots")).filter("roots > 1")
+    members = members.join(main, "crowd").withColumns({"is_row": F.col("root") != F.col("main"), "is_column": F.lit(True)})
+    return _compare_blocks(members, texts, size, percent)
+
+
+def _compare_visits(open_hits: DataFrame, crowds: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between a crowd and the documents of other crowds that share a common n-gram with it."""
+    visits = open_hits.filter("crowd != host").select("same", "n", "root", F.col("host").alias("crowd")).distinct()
+    hosts = crowds.join(visits.select("crowd").distinct(), "crowd").join(roots, F.col("same") == F.col("node"), "left")
+    both = visits.withColumn("is_row", F.lit(True)).union(hosts.select("same", "n", F.coalesce("root", "same"), "crowd", F.lit(False)))
+    return _compare_blocks(both.withColumn("is_column", ~F.col("is_row")), texts, size, percent)
 
-    Sets outside a crowd's largest component (its rows) are compared with the whole crowd
-    (its columns). A crowd that is too large for one task has both dealt into blocks, and
-    every pair of blocks is one group; small crowds share groups. A linked crowd costs
-    nothing, and one with few sets outside its largest component is read about once.
+
+def _compare_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the rows and the columns of each crowd that are in different components.
+
+    A crowd that is too large for one task has both dealt into blocks, and every pair of
+    blocks is one group; small crowds share groups. A linked crowd costs nothing, and one with
+    few rows is read about once.
     """
-    members = crowds.join(roots, F.col("same") == F.col("node"), "left").select("same", "n", "crowd", F.coalesce("root", "same").alias("root"))
-    parts = members.groupBy("crowd", "root").agg(F.count("*").alias("sets"), F.sum(F.col("n") + SET_GRAMS).alias("n"))
-    sizes = parts.groupBy("crowd").agg(F.max_by("root", "sets").alias("main"), F.max_by("n", "sets").alias("main_n"), F.sum("n").alias("all_n"), F.count("*").alias("roots"))
-    rows = F.ceil((F.col("all_n") - F.col("main_n")) / BLOCK_GRAMS).alias("rows")
-    open_crowds = sizes.filter("roots > 1").select("crowd", "main", rows, F.ceil(F.col("all_n") / BLOCK_GRAMS).alias("columns"))
-    members = saved(members.join(open_crowds, "crowd"), "open-crowds")
-    small = members.filter("columns = 1")
-    lots = -(-(small.agg(F.sum(F.col("n") + SET_GRAMS)).first()[0] or 1) // BLOCK_GRAMS)
-    together = small.select("same", "root", "crowd", (F.col("root") != F.col("main")).alias("is_row"), F.lit(True).alias("is_column"),
-                            F.pmod(F.xxhash64("crowd"), F.lit(lots)).alias("lot"), F.lit(-1).cast("long").alias("rows"), F.lit(-1).cast("long").alias("columns"))
+    weight = F.col("n") + SET_GRAMS
+    sizes = members.groupBy("crowd").agg(*[F.ceil(F.sum(F.when(F.col(side), weight)) / BLOCK_GRAMS).alias(name) for side, name in (("is_row", "rows"), ("is_column", "columns"))])
+    members = saved(members.join(sizes, "crowd").select("same", "n", "root", "crowd", "is_row", "is_column", "rows", "columns"), "open-crowds")
+    single = (F.col("rows") <= 1) & (F.col("columns") <= 1)
+    small = members.filter(single)
+    lots = -(-(small.agg(F.sum(weight)).first()[0] or 1) // BLOCK_GRAMS)
+    together = small.select("same", "root", "crowd", "is_row", "is_column", F.pmod(F.xxhash64("crowd"), F.lit(lots)).alias("lot"), F.lit(-1).cast("long").alias("rows"), F.lit(-1).cast("long").alias("columns"))
 
     def dealt(is_row: bool, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("same"), F.col(own)).alias(own)
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other)
-        side = members.filter("columns > 1").filter("root != main" if is_row else "true")
+        side = members.filter(~single).filter("is_row" if is_row else "is_column")
         return side.select("same", "root", "crowd", F.lit(is_row).alias("is_row"), F.lit(not is_row).alias("is_column"), F.col("crowd").alias("lot"), block, every)
 
     blocks = together.unionByName(dealt(True, "rows", "columns")).unionByName(dealt(False, "columns", "rows")).join(texts, "same")

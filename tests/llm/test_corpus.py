@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recenzo.llm import near_duplicates
 from recenzo.llm.components import connect
 from recenzo.llm.language import identify_language
 from recenzo.llm.mixing import mix_sources, period_shares, schedule_period
@@ -52,8 +53,9 @@ def ngrams(text: str | None, size: int) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(docs, texts, size, percent):
+@pytest.mark.parametrize(("size", "percent", "common"), [(4, 85, near_duplicates.COMMON), (5, 80, 2)])
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, size, percent, common):
+    monkeypatch.setattr(near_duplicates, "COMMON", common)
     sets = [ngrams(t, size) for _, t in texts]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
