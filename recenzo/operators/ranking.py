@@ -45,14 +45,3 @@ def add_position(df: DataFrame, order: Sequence[Column], name: str = "position")
         name, (F.col("__offset") + local_index + 1).cast("int")
     )
     return out.drop(_PID, _MID, "__offset")
-
-
-def add_running_total(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all rows that come before a row by ``order``."""
-    ranked = materialize(df.orderBy(*order).withColumn(_PID, F.spark_partition_id()))
-    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranked.groupBy(_PID).agg(F.sum(amount).alias("__sum"))
-    offsets = sums.select(_PID, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("__offset") + F.coalesce(F.sum(amount).over(within), F.lit(0))
-    return ranked.join(F.broadcast(offsets), _PID).withColumn(name, total).drop(_PID, "__offset")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recenzo import config
 from recenzo.functions.text import in_values
 from recenzo.operators.ranking import add_position
+from recenzo.operators.selection import sample_rows
 from recenzo.plans.cleaning import analysis_view, load_clean
 from recenzo.sources.results_csv import write_mode
 from recenzo.sources.storage import new_output_dir
@@ -112,31 +113,6 @@ def frequencies(clean: DataFrame, column: str) -> DataFrame:
     return add_position(counts, [F.desc("n"), F.col("value")], "position").select("value", "n", "position")
 
 
-def sample_rows(clean: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
-    """A seeded sample of ``size`` rows without replacement, every row equally likely.
-
-    Each row would draw a number, and the smallest ``size`` numbers win. Equal rows are
-    counted instead of drawing one by one: of ``m`` draws, the complement of the ``i``-th
-    smallest is the product of random numbers to the powers 1/m, 1/(m-1), ... So a record with
-    very many copies is one row here, and gives at most ``size``. The same seed and data
-    give the same rows whatever the partitioning.
-    """
-    copies = clean.groupBy("record_id", F.xxhash64(*clean.columns).alias("__row")).agg(
-        F.count(F.lit(1)).alias("__copies"), F.first(F.struct(*clean.columns)).alias("__first")
-    )
-    draws = F.sequence(F.lit(1), F.least("__copies", F.lit(size)).cast("int"))
-
-    def chance(i: Column) -> Column:
-        return (F.pmod(F.xxhash64(F.lit(seed), F.col("record_id"), F.col("__row"), i), F.lit(1 << 52)) + 1) / float((1 << 52) + 1)
-
-    def key(i: Column) -> Column:
-        logs = F.aggregate(F.sequence(F.lit(1), i), F.lit(0.0), lambda total, j: total + F.log(chance(j)) / (F.col("__copies") - j + 1))
-        return -F.expm1(logs)
-
-    drawn = copies.select("record_id", "__row", "__first", F.explode(F.transform(draws, key)).alias("__key"))
-    return drawn.orderBy("__key", "record_id", "__row").limit(size).select("__first.*")
-
-
 # --- jobs over a data folder -------------------------------------------------
 
 

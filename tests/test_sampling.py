@@ -1,11 +1,15 @@
-"""The seeded sample: fixed for a seed, drawn from the clean rows, independent of partitioning."""
+"""Rows picked by counting: the seeded sample and the value at a position."""
 
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
+
+from recenzo.operators.selection import sample_rows, value_at
 from recenzo.plans.cleaning import load_clean
-from recenzo.plans.trends import sample_reviews, sample_rows
+from recenzo.plans.trends import sample_reviews
 
 
 def test_sample_is_seeded_and_from_clean_rows(spark, data_root):
@@ -50,3 +54,23 @@ def test_copies_of_a_record_are_drawn_in_proportion(spark):
     df = spark.createDataFrame([(i,) for i in range(100)] + [(1000,)] * 50, "record_id long").repartition(3).cache()
     copies = sum(r["record_id"] == 1000 for seed in range(60) for r in sample_rows(df, 10, seed).collect())
     assert 150 <= copies <= 250
+
+
+@pytest.mark.parametrize("bins", [50, 4096])
+def test_values_at_positions_equal_a_sorted_list(spark, bins):
+    # Made-up numbers: a dense stretch, repeats, nulls and both ends of the range.
+    draw = random.Random(bins)
+    values = [None] * 3 + [-(2**63), 2**63 - 1, 0, 0] + [draw.randrange(50) for _ in range(60)] + [draw.randrange(-(10**18), 10**18) for _ in range(20)]
+    table = spark.createDataFrame([(v,) for v in values], "record_id long").repartition(3).cache()
+    ordered = sorted(values, key=lambda v: (v is not None, v or 0))
+    for place in (0, 2, 3, 4, 30, 60, len(values) - 1):
+        assert value_at(table, "record_id", place, bins) == (True, ordered[place])
+    assert value_at(table, "record_id", len(values)) == (False, None)
+    assert value_at(table.limit(0), "record_id", 0) == (False, None)
+
+
+def test_few_bins_give_a_fair_sample_too(spark):
+    # Made-up rows: with four bins most draws share one.
+    df = spark.createDataFrame([(i % 50, "x" * (i % 7)) for i in range(350)], "record_id long, v string").cache()
+    drawn = [r["record_id"] for seed in range(20) for r in sample_rows(df, 100, seed, bins=4).collect()]
+    assert len(drawn) == 2000 and all(20 <= drawn.count(i) <= 60 for i in range(50))
