@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from recenzo import config
 from recenzo.functions.text import null_tokens, parse_year
-from recenzo.operators.fields import raw_fields_of, select_analysis_columns, working_order
+from recenzo.operators.fields import (
+    drop_unused_fields,
+    pass_through_columns,
+    raw_fields_of,
+    select_analysis_columns,
+    working_order,
+)
 from recenzo.operators.harmonize import REVIEW_STEPS, review_rows
 from recenzo.operators.normalize import Env, env_of, select_env
 from recenzo.operators.screening import (
@@ -35,6 +41,7 @@ from recenzo.operators.screening import (
     filter_review_genre,
     funnel_counts_from_reason,
 )
+from recenzo.plans.verification import fingerprint
 from recenzo.sources.catalog import catalog_view, read_catalog, read_table
 from recenzo.sources.results_csv import write_mode
 from recenzo.sources.storage import new_output_dir
@@ -183,9 +190,13 @@ def screened_rows(working: DataFrame) -> DataFrame:
 
 
 class CleaningRun:
-    """Outputs of one run of the cleaning job."""
+    """Outputs of one run of the cleaning job.
+
+    ``complete`` tells whether every input row was written exactly once; null if not checked.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, working_order: list[str], funnel: dict):
+    def __init__(self, spark: SparkSession, path: str, working_order: list[str], funnel: dict, complete: bool | None = None):
+        self.complete = complete
         self.spark = spark
         self.path = path
         self.working_order = working_order
@@ -209,18 +220,24 @@ def run_cleaning_job(
 
     One pass writes clean rows and rejects to ``output_dir`` (default: a new
     folder) partitioned by ``outcome``; the funnel counts are observed during
-    the write and logged. An existing ``output_dir`` is replaced only when
-    ``replace`` is true.
+    the write and logged. A lost or doubled row is logged as an error. An existing
+    ``output_dir`` is replaced only when ``replace`` is true.
     """
     output_dir = output_dir or new_output_dir(spark, "cleaning")
-    working = select_analysis_columns(catalog)
+    catalog = drop_unused_fields(catalog)
+    unchanged, arrived = pass_through_columns(catalog.columns), Observation("catalogue_rows")
+    working = select_analysis_columns(catalog.observe(arrived, *fingerprint(unchanged)))
     screened = screened_rows(working)
     observation = Observation("screening_funnel")
     observed = screened.observe(observation, *funnel_counts_from_reason())
     observed.write.mode(write_mode(replace)).partitionBy(OUTCOME_COLUMN).parquet(output_dir)
     funnel = dict(observation.get)
     log_funnel(funnel)
-    return CleaningRun(spark, output_dir, list(working.columns), funnel)
+    written = spark.read.parquet(output_dir).agg(*fingerprint(unchanged)).first().asDict()
+    complete = written == dict(arrived.get)
+    if not complete:
+        log.error("rows were lost or doubled: %s of %s were written to %s", written["rows"], arrived.get["rows"], output_dir)
+    return CleaningRun(spark, output_dir, list(working.columns), funnel, complete)
 
 
 def log_funnel(funnel: dict) -> None:
