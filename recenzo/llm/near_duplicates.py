@@ -41,8 +41,8 @@ COMPARE_COST = 50
 BLOCK_GRAMS = 250_000
 SET_GRAMS = 250
 COLUMNS = 4096
-#: N-grams that more sets have are common; the pairs that the others make are few for each set.
-COMMON = 32
+#: N-grams that more sets have are common. Up to here making pairs moves less than reading a crowd's texts again.
+COMMON = 256
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
