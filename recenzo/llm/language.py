@@ -22,7 +22,10 @@ from recenzo.llm.words import mix
 DIMENSIONS = 1024
 UNKNOWN = "und"
 PORTION_CHARS = 1 << 20
-DENSE_RUNS = 1 << 24
+DENSE_RUNS = 1 << 22
+#: Cells of a table of owners and runs that are filled at once, and run vectors that are built at once.
+TABLE_CELLS = 1 << 23
+VECTORS = 1 << 14
 GAP = 32
 
 
@@ -34,7 +37,7 @@ def _letters() -> np.ndarray:
 
 def _letter_vectors(letters: np.ndarray) -> np.ndarray:
     bits = mix(letters.astype(np.uint64)[:, None] * np.uint64(DIMENSIONS) + np.arange(DIMENSIONS // 64, dtype=np.uint64))
-    return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
 
 
 def _profiles(texts: list[str], owner: np.ndarray, owners: int) -> np.ndarray:
@@ -60,15 +63,27 @@ def _profiles(texts: list[str], owner: np.ndarray, owners: int) -> np.ndarray:
         runs = place[runs]
     else:
         distinct, runs = np.unique(runs, return_inverse=True)
-    vectors = _letter_vectors(letters)
+    last = _letter_vectors(letters)
+    middle, first = np.roll(last, 1, 1), np.roll(last, 2, 1)
+
+    def bind(some: np.ndarray) -> np.ndarray:
+        return first[some // (n * n)] * middle[some // n % n] * last[some % n]
+
     total = np.zeros((owners, DIMENSIONS), np.float32)
-    order = np.argsort(runs, kind="stable") if len(distinct) > 1 << 15 else None
-    for at in range(0, len(distinct), 1 << 15):  # many scripts at once: a bounded number of runs at a time
-        some = distinct[at : at + (1 << 15)]
-        bound = np.roll(vectors, 2, 1)[some // (n * n)] * np.roll(vectors, 1, 1)[some // n % n] * vectors[some % n]
+    if owners * len(distinct) > 64 * len(runs):  # many short texts with few runs in common: add up the runs of each
+        order = np.argsort(of, kind="stable")
+        for at in range(0, len(order), VECTORS):
+            some = order[at : at + VECTORS]
+            change = np.flatnonzero(np.r_[True, of[some][1:] != of[some][:-1]])
+            total[of[some][change]] += np.add.reduceat(bind(distinct[runs[some]]), change, axis=0, dtype=np.float32)
+        return total
+    step = min(VECTORS, max(1, TABLE_CELLS // owners))
+    order = np.argsort(runs, kind="stable") if len(distinct) > step else None
+    for at in range(0, len(distinct), step):
+        some = distinct[at : at + step]
         which = slice(None) if order is None else order[slice(*np.searchsorted(runs, [at, at + len(some)], sorter=order))]
         counts = np.bincount(of[which] * len(some) + runs[which] - at, minlength=owners * len(some))
-        total += counts.reshape(owners, -1).astype(np.float32) @ bound
+        total += counts.reshape(owners, -1).astype(np.float32) @ bind(some).astype(np.float32)
     return total
 
 

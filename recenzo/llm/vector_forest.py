@@ -19,7 +19,7 @@ from recenzo.llm.vectors import Search, search_shards, usable
 
 TREES = 64
 #: Rows that the trees must hand over for a query, counted in each tree, as a multiple of a shard's rows.
-VISITS = 0.9
+VISITS = 0.6
 
 
 def _forest(ids: np.ndarray, matrix: np.ndarray, k: int, trees: int, visits: float) -> Search:
@@ -61,9 +61,10 @@ def _forest(ids: np.ndarray, matrix: np.ndarray, k: int, trees: int, visits: flo
                 for tree in range(trees):
                     seen[orders[tree][start[tree, i, level] : stop[tree, i, level]]] = True
                 near = np.flatnonzero(seen)
-            if len(near) > 8 * k:  # rounding cannot move a row across so many places
+            if len(near) > k:  # all that are as near as the k-th, but for rounding
                 rough = squares[near] - 2 * (distinct[near] @ query)
-                near = near[np.argpartition(rough, 8 * k)[: 8 * k]]
+                slack = 16 * len(query) * np.finfo(float).eps * (squares[near].max() + query @ query)
+                near = near[~(rough > np.partition(rough, k - 1)[k - 1] + slack)]
             distance = np.sqrt(((distinct[near] - query) ** 2).sum(1))
             rows = [by_vector[first[v] : min(first[v + 1], first[v] + k)] for v in near]
             yield ids[np.concatenate(rows)], np.repeat(distance, [len(r) for r in rows])

@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recenzo.llm import near_duplicates
+from recenzo.llm import language, near_duplicates
 from recenzo.llm.components import connect
 from recenzo.llm.language import identify_language
-from recenzo.llm.mixing import mix_sources, period_shares, schedule_period
+from recenzo.llm.mixing import due_halves, exact_shares, mix_sources, schedule_period
 from recenzo.llm.near_duplicates import link_near_duplicates
 from recenzo.llm.passages import remove_repeats
 from recenzo.llm.pieces import encode_pieces
@@ -153,6 +153,34 @@ def test_vector_searches_against_all_rows(vectors):
     assert len(near) == len(top) == 150 and hits >= 135
 
 
+def test_equally_near_vectors_go_by_id(spark):
+    # Every row is one step away from the query along an axis of its own; the zero vector takes no part.
+    rows = [(i, [2.0 if j == i else 1.0 for j in range(400)]) for i in range(400)]
+    table = spark.createDataFrame([*rows, (400, [1.0] * 400), (401, [0.0] * 400)], "vec_id long, embedding array<double>")
+    near = nearest_vectors(table, table.filter("vec_id >= 400"), visits=64.0).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in near) == [(400, i + 1, i, 1.0) for i in range(10)]
+
+
+def plain_profiles(texts: list[str]) -> np.ndarray:
+    """Every run of three letters bound and added on its own."""
+    total = np.zeros((len(texts), language.DIMENSIONS))
+    for at, text in enumerate(texts):
+        letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+        for run in zip(letters, letters[1:], letters[2:]):
+            first, middle, last = language._letter_vectors(np.array([ord(c) for c in run])).astype(int)
+            total[at] += np.roll(first, 2) * np.roll(middle, 1) * last
+    return total
+
+
+def test_profiles_of_short_texts_in_many_letters():
+    # Made-up texts: few letters in common, then many.
+    draw = random.Random(6)
+    wide = ["".join(draw.choices([chr(c) for c in range(0x4E00, 0x9000)], k=30)) for _ in range(150)]
+    close = ["".join(draw.choices("abc d", k=60)) for _ in range(40)]
+    for texts in (wide, close, [*close, "", "a", "12"]):
+        assert (language._profiles(texts, np.arange(len(texts)), len(texts)) == plain_profiles(texts)).all()
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     # Made-up languages of different letters, and a made-up insult.
     draw = random.Random(2)
@@ -195,16 +223,34 @@ def test_language_scores_do_not_depend_on_neighbours(spark):
     assert found[0] == found[1]
 
 
+@pytest.mark.parametrize("weights", [[0.5, 0.3, 0.15, 0.05], [1 / 3, 0.3, 2**0.5, 0.007, 0.007], [1.0]])
+def test_sources_keep_to_their_exact_weights_over_many_periods(weights):
+    shares, period, held = exact_shares(weights), 200, [10**9] * len(weights)
+    taken = [0] * len(weights)
+    for at in range(100):
+        start, end = due_halves(shares, at * period), due_halves(shares, (at + 1) * period)
+        assert start == taken
+        for turn, (source, half, release, deadline, place) in enumerate(schedule_period(start, end, held)):
+            assert place == turn and release <= place < deadline and half == taken[source]
+            taken[source] += 1
+            # Two half blocks are a block.
+            assert all(abs(n - share * (at * period + place + 1)) < 2 for n, share in zip(taken, shares))
+    assert sum(taken) == 100 * period
+
+
 def test_every_prefix_of_the_mix_is_fair(spark):
-    shares = period_shares({"a": 0.5, "b": 0.3, "c": 0.15, None: 0.05, "d": 1e-9})
-    period, taken = sum(shares.values()), dict.fromkeys(shares, 0)
-    for source, block, release, deadline, place in schedule_period(shares):
-        assert release <= place < deadline and block == taken[source]
-        taken[source] += 1
-        assert all(abs(taken[s] - shares[s] / period * (place + 1)) < 1 for s in shares)
-    table = spark.range(5000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL ELSE concat('s', id % 5) END AS source")
-    mixed = mix_sources(table, block_rows=16).collect()
-    assert sorted(r["doc_id"] for r in mixed) == list(range(5000)) and all(r["release"] <= r["place"] < r["deadline"] for r in mixed)
+    table = spark.range(50000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL ELSE concat('s', id % 5) END AS source")
+    weights = {"hot": 0.3, None: 0.1, "s0": 0.2, "s1": 0.15, "s2": 0.15, "s3": 0.05, "s4": 0.05}
+    for given in (weights, None, {"hot": 1.0, "s1": 1e-9}):
+        mixed = mix_sources(table, given, block_rows=4).collect()
+        assert sorted(r["doc_id"] for r in mixed) == list(range(50000)) and all(r["release"] <= r["place"] < r["deadline"] for r in mixed)
+        if given is weights:
+            left, taken, short = {s: sum(r["source"] == s for r in mixed) for s in weights}, dict.fromkeys(weights, 0), False
+            for row in sorted(mixed, key=lambda r: r["place"]):
+                if not short:  # until a source has run out
+                    assert all(abs(taken[s] - 2 * w * row["place"]) < 4 + 2 for s, w in weights.items())
+                taken[row["source"]] += 1
+                short |= taken[row["source"]] == left[row["source"]]
 
 
 def test_captures_are_judged_by_the_list_of_their_day(spark):
@@ -246,3 +292,31 @@ def test_pipeline_on_a_small_table(spark, data_root):
 
     result = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
     assert 0 < result.count() and "ids" in result.columns
+
+
+def test_pipeline_removes_what_was_planted(spark, tmp_path):
+    import corpus_pipeline
+
+    # Made-up documents: clean ones, a made-up insult, copies and near copies, and a passage of 60 words.
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(2000)]
+    texts = [" ".join(draw.choices(words, k=120)) for _ in range(300)]
+    passage = " ".join(draw.choices(words, k=60))
+    toxic, copies, quoting = range(0, 300, 3), (201, 202, 203), (100, 200)
+    for i in toxic:
+        texts[i] += " grobian" * 3
+    texts[201], texts[202], texts[203] = texts[1], texts[1] + " end", texts[2]
+    for i in quoting:
+        texts[i] = f"{texts[i]} {passage}"
+    clash = {"place": 1, "score": 2.5, "kept": "x", "ids": "given", "n_words": 3, "id": 4, "hash": 5, "of": 6}
+    rows = [(i, t, "aa", f"s{i % 4}", len(t), *clash.values()) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, place int, score double, kept string, ids string, n_words int, id int, hash int, of int"
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(300)], "doc_id long, toxic int")
+    for name, some in (("full", rows), ("empty", [])):
+        spark.createDataFrame(some, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / name / "labels.parquet"))
+    found = {r["doc_id"]: r for r in corpus_pipeline.run(spark, str(tmp_path / "full")).collect()}
+    assert set(found) == set(range(300)) - set(toxic) - set(copies)
+    assert all(r["given_ids"] == "given" and [r[c] for c in clash if c != "ids"] == [v for c, v in clash.items() if c != "ids"] for r in found.values())
+    assert found[100]["n_chars"] == len(texts[100]) and found[200]["n_chars"] == len(texts[200]) - len(passage) - 1
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0
