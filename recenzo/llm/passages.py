@@ -24,6 +24,8 @@ from recenzo.llm.words import Words, find_words, portions, span_hashes
 
 WINDOW = 50
 ANCHOR_WORDS = 16
+#: Windows with the most places, whose first documents every task knows.
+COMMON_WINDOWS = 10_000
 
 _ANCHORS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("id", pa.int64())])
 _WINDOWS = pa.schema([("hash", pa.int64()), ("key", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("judged", pa.bool_())])
@@ -112,9 +114,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
     windows = keyed.join(marked, "key").mapInArrow(gathered, "hash long, key long, id long, start int, judged boolean")
-    earliest = windows.groupBy("hash").agg(F.min("id").alias("first"))
+    repeats = windows.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("places")).filter("first < last")
+    earliest = saved(repeats.select("hash", "first", "places"), "repeated-windows")
+    # The commonest windows meet their first document in place. In the join of the others their rows, which need
+    # no partner any more, are spread by their texts, so that no task gets all places of one passage.
+    common = earliest.orderBy(F.desc("places"), "hash").limit(COMMON_WINDOWS).select("hash", F.col("first").alias("known"))
+    judged = windows.filter("judged").select("hash", "key", "id", "start").join(F.broadcast(common), "hash", "left")
+    by = F.when(F.col("known").isNull(), F.struct("hash", F.lit(0).cast("long").alias("part"))).otherwise(F.struct(F.lit(0).cast("long").alias("hash"), F.xxhash64("key", "start").alias("part")))
+    others = earliest.select(F.col("hash").alias("other"), F.lit(0).cast("long").alias("other_part"), "first")
     repeated = (
-        windows.filter("judged").select("hash", "key", "id", "start").join(earliest, "hash").filter("first < id")
+        judged.withColumn("by", by).join(others, (F.col("by.hash") == F.col("other")) & (F.col("by.part") == F.col("other_part")), "left")
+        .filter(F.coalesce("known", "first") < F.col("id"))
         .groupBy("key").agg(F.collect_set("start").alias("starts"))
     )
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recenzo.llm import language, near_duplicates
+from recenzo.llm import language, near_duplicates, passages
 from recenzo.llm.components import connect
 from recenzo.llm.language import identify_language
 from recenzo.llm.mixing import due_halves, exact_shares, mix_sources, schedule_period
@@ -76,8 +76,9 @@ def test_components_of_a_long_chain(spark):
     assert roots == {i: 0 for i in range(1, 300)} | {501: 500}
 
 
-@pytest.mark.parametrize("window", [10, 50])
-def test_repeated_passages_equal_plain_reading(docs, texts, window):
+@pytest.mark.parametrize(("window", "common"), [(10, 3), (50, passages.COMMON_WINDOWS)])
+def test_repeated_passages_equal_plain_reading(docs, texts, monkeypatch, window, common):
+    monkeypatch.setattr(passages, "COMMON_WINDOWS", common)
     first: dict[tuple[str, ...], int] = {}
     for i, text in texts:
         words = WORD.findall(text or "")
