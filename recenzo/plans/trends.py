@@ -173,6 +173,32 @@ def sample_reviews(spark: SparkSession, data_dir: str, size: int = 10, seed: int
     return sample_rows(load_clean(spark, data_dir, columns), size, seed).select(*columns)
 
 
+#: Where the release of a reviewed work may stand, the best source first.
+RELEASE_COLUMNS = ("recenzetais_izdevums_787_d", "recenzetais_izdevums_500_a", "recenzeta_filma_vai_izrade_630_f")
+
+
+def review_delays(view: DataFrame) -> DataFrame:
+    """Per year and review type: reviews of works with a known release year, and how many years later they came.
+
+    The release year is the last number of four digits in the first of ``RELEASE_COLUMNS`` that
+    has one. Reviews dated before it count as ``early``, a hint at wrong dates, and stay
+    out of ``median_years``.
+    """
+    years = [F.expr(rf"try_element_at(regexp_extract_all({c}, r'(?<![0-9])[0-9]{{4}}(?![0-9])', 0), -1)") for c in RELEASE_COLUMNS]
+    delay = F.col("gads") - F.coalesce(*years).cast("int")
+    rows = view.select("gads", TYPE, delay.alias("delay")).filter(F.col("delay").isNotNull() & F.col(TYPE).isNotNull())
+    return rows.groupBy("gads", TYPE).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("delay") < 0).alias("early"),
+        F.percentile(F.when(F.col("delay") >= 0, F.col("delay")), 0.5).alias("median_years"),
+    )
+
+
+def review_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many years after a work's release its reviews appear, per year and review type."""
+    return review_delays(clean_for_analysis(spark, data_dir, ("gads_008", TYPE, *RELEASE_COLUMNS)))
+
+
 # --- reference SQL (DuckDB, over the stages of recenzo.plans.reference_sql) --
 
 _CHARTED_SQL = ", ".join("'" + t + "'" for t in config.CHARTED_TYPES)
@@ -231,3 +257,11 @@ JOIN (SELECT recenzijas_tips,
 FILTER_REVIEW_TYPES_SQL = f"""
 SELECT * EXCLUDE (gads) FROM analysis WHERE recenzijas_tips IN ({_CHARTED_SQL})
 """
+_RELEASE_YEARS = ", ".join(f"list_filter(regexp_extract_all({c}, '[0-9]+'), lambda x: length(x) = 4)[-1]" for c in RELEASE_COLUMNS)
+REVIEW_DELAY_REPORT_SQL = f"""
+SELECT gads, recenzijas_tips, count(*) AS reviews, count(*) FILTER (WHERE delay < 0) AS early,
+       CAST(median(delay) FILTER (WHERE delay >= 0) AS DOUBLE) AS median_years
+FROM (SELECT gads, recenzijas_tips, gads - CAST(coalesce({_RELEASE_YEARS}) AS INTEGER) AS delay FROM analysis)
+WHERE delay IS NOT NULL AND recenzijas_tips IS NOT NULL
+GROUP BY gads, recenzijas_tips
+"""
