@@ -1,6 +1,6 @@
-"""Picking single rows out of a large table by counting, without sorting or shuffling it.
+"""Picking a few rows or values out of a large table by counting, without sorting or shuffling it.
 
-Both operators count rows in a fixed number of bins first, which needs one row per bin and
+All operators count rows in a fixed number of bins first, which needs one row per bin and
 task. The counts tell which bins hold the rows that are wanted, and only those are looked at
 more closely.
 """
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import random
 from bisect import bisect_right
+from collections import defaultdict
+from heapq import nlargest
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -72,3 +74,28 @@ def sample_rows(df: DataFrame, size: int = 10, seed: int = 42, key: str = "recor
     # As many rows as the sample has.
     found = numbered.join(F.broadcast(chosen), "__bin").filter("__place >= __before AND __place < __before + __copies")
     return found.select("__first.*")
+
+
+def most_frequent(values: DataFrame, k: int = 20, bins: int = VALUE_BINS) -> DataFrame:
+    """The ``k`` commonest ``value`` of every ``field``, with their exact counts ``n`` and ``position``.
+
+    Ties follow the value; nulls do not count. The values of a field are counted in bins first. Its
+    ``k`` fullest bins are then counted value by value, and what the kth value there reaches rules
+    out every bin with fewer rows. Only values of the other bins are shuffled. ``values`` is
+    scanned three times, so it should be a narrow table; there must be few different fields.
+    """
+    binned = values.filter(F.col("value").isNotNull()).withColumn("bin", F.pmod(F.xxhash64("value"), F.lit(bins)))
+    filled: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    for field, at, rows in binned.groupBy("field", "bin").agg(F.count(F.lit(1))).collect():  # one number for each bin
+        filled[field].append((rows, at))
+
+    def ranked(chosen: dict[str, list[tuple[int, int]]]) -> DataFrame:
+        wanted = F.lit(False)
+        for field, some in chosen.items():
+            wanted |= (F.col("field") == field) & F.expr(f"bin IN ({', '.join(str(at) for _, at in some)})")
+        counts = binned.filter(wanted).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+        place = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), "value"))
+        return counts.withColumn("position", place).filter(F.col("position") <= k)
+
+    reached = {r["field"]: r["n"] for r in ranked({f: nlargest(k, b) for f, b in filled.items()}).collect() if r["position"] == k}
+    return ranked({f: [(rows, at) for rows, at in b if rows >= reached.get(f, 0)] for f, b in filled.items()})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from collections import Counter
 
 import pytest
 
-from recenzo.operators.selection import sample_rows, value_at
+from recenzo.operators.selection import most_frequent, sample_rows, value_at
 from recenzo.plans.cleaning import load_clean
 from recenzo.plans.trends import sample_reviews
 
@@ -74,3 +76,28 @@ def test_few_bins_give_a_fair_sample_too(spark):
     df = spark.createDataFrame([(i % 50, "x" * (i % 7)) for i in range(350)], "record_id long, v string").cache()
     drawn = [r["record_id"] for seed in range(20) for r in sample_rows(df, 100, seed, bins=4).collect()]
     assert len(drawn) == 2000 and all(20 <= drawn.count(i) <= 60 for i in range(50))
+
+
+@pytest.mark.parametrize("bins", [1, 7, 4096])
+def test_commonest_values_equal_a_full_count(spark, bins):
+    # Made-up values: a few common ones, many ties, nulls, and a field with fewer values than asked for.
+    draw = random.Random(3)
+    rows = [("title", f"t{int(draw.paretovariate(0.7)) % 900}") for _ in range(4000)] + [("title", None)] * 50
+    rows += [("name", f"n{i % 300}") for i in range(600)] + [("kind", "a"), ("kind", "b"), ("kind", "b"), ("kind", ""), ("none", None)]
+    want = []
+    for field in {f for f, _ in rows}:
+        counts = Counter(v for f, v in rows if f == field and v is not None)
+        want += [(field, v, n, i) for i, (v, n) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:20], 1)]
+    df = spark.createDataFrame(rows, "field string, value string").repartition(3)
+    assert sorted(map(tuple, most_frequent(df, 20, bins).collect())) == sorted(want)
+    assert most_frequent(df.limit(0), 20, bins).count() == 0
+
+
+def test_rare_values_are_not_shuffled(spark):
+    # Made-up values: 30 common ones among 20,000 that occur once.
+    common = spark.range(3000).selectExpr("'title' AS field", "concat('common ', id % 30) AS value")
+    rare = spark.range(20_000).selectExpr("'title' AS field", "concat('rare ', id) AS value")
+    found = most_frequent(common.union(rare), 20)
+    assert found.count() == 20 and found.agg({"n": "min"}).first()[0] == 100
+    bins = re.search(r"IN \((.*?)\)|INSET (.*?)\)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert bins and len(bins[0].split(",")) <= 30
