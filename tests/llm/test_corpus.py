@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -291,8 +292,12 @@ def test_empty_tables(spark, tmp_path):
 def test_pipeline_on_a_small_table(spark, data_root):
     import corpus_pipeline
 
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
     result = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
     assert 0 < result.count() and "ids" in result.columns
+    left = {file.parent for file in set(folder.rglob("*.parquet")) - before}
+    assert len(left) == 1 and left.pop().name.startswith("pieces-")
 
 
 def test_pipeline_removes_what_was_planted(spark, tmp_path):
