@@ -32,7 +32,8 @@ from recenzo.llm.words import mix, portions
 BUDGET = 1_000_000
 #: Groups are filled to this share, so that one large prefix more still fits.
 FILLED = 0.25
-PORTION_BYTES = 8 << 20
+#: Text whose suffixes are packed at once. Working arrays take about 100 times as much memory.
+PORTION_BYTES = 2 << 20
 #: Shares of a language's phrases that are ranked apart before the language as a whole.
 SHARES = 32
 
@@ -64,9 +65,9 @@ def _words(texts: pa.Array, languages: pa.Array, longest: int) -> Iterator[tuple
         letters = _LOWER[data[kind == _INSIDE]]
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(places), pa.py_buffer(letters)])
         words = words.cast(pa.large_string()).dictionary_encode()
-        word = words.indices.to_numpy().astype(np.int64)
+        word = words.indices.to_numpy()
         text = np.searchsorted(offsets, begin, "right") - 1
-        breaks = np.r_[0, np.cumsum(kind == _BREAK)][begin] + text  # grows with every break and every text
+        breaks = np.searchsorted(np.flatnonzero(kind == _BREAK), begin) + text  # grows with every break and every text
         following = [word]
         for ahead in range(1, longest):
             same = np.zeros(len(word), bool)
@@ -159,8 +160,11 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, budget: in
                     continue
                 columns = {"lang": language, "group": group, "root": root} | dict(zip(names, following, strict=True))
                 table = _totals({c: v[chosen] for c, v in columns.items()}).sort_by([(c, "ascending") for c in (*packed, *names[1:])])
-                keys = np.array([table[c] for c in packed])
-                edges = np.r_[np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]), len(table)]
+                new = np.zeros(len(table), bool)
+                new[0] = True
+                for key in (table[c].to_numpy() for c in packed):
+                    new[1:] |= key[1:] != key[:-1]
+                edges = np.r_[np.flatnonzero(new), len(table)]
                 first = table.take(edges[:-1])
                 after = pc.binary_join_element_wise(*[_spelled(words, table[n]) for n in names[1:]], " ", null_handling="skip")
                 after, times = (pa.ListArray.from_arrays(pa.array(edges, pa.int32()), x) for x in (after, table["n"].combine_chunks().cast(pa.int32())))

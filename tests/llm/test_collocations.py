@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recenzo.llm.collocations import association, find_collocations
+from recenzo.llm.collocations import _prefix_hashes, _words, association, find_collocations
 
 
 def plain_collocations(texts, longest, least, top):
@@ -62,5 +64,18 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert [x[0] for x in got] == [1_000_000 * a * a // (l * r) for a, l, r in rows]
 
 
+def test_working_arrays_stay_small_however_many_texts_come_at_once():
+    texts = pa.array(["some words of a text, and more. " * 500] * 1000)
+    languages = pa.array(["en"] * len(texts))
+    tracemalloc.start()
+    try:
+        found = sum(len(hashes) for portion in _words(texts, languages, 3) for hashes in _prefix_hashes(*portion))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 3 * 7 * 500 * len(texts)
+    assert peak < 100 << 20
+
+
 def test_an_empty_table_has_no_collocations(spark):
     assert find_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
