@@ -282,7 +282,7 @@ def _compare_blocks(members: DataFrame, texts: DataFrame, size: int, percent: in
 
 
 def _links(sets: list[np.ndarray], is_row: np.ndarray, is_column: np.ndarray, root: np.ndarray, percent: int) -> np.ndarray:
-    """Places of similar sets, a row and a column each: one pair for each two components that meet here."""
+    """Places of similar sets, a row and a column each: as many pairs as it takes to connect all components that meet here."""
     rows, columns = np.flatnonzero(is_row), np.flatnonzero(is_column)
     length = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), length)
@@ -302,4 +302,28 @@ def _links(sets: list[np.ndarray], is_row: np.ndarray, is_column: np.ndarray, ro
     either = length[rows][:, None] + length[columns] - both
     left, right = np.nonzero((100 * both >= percent * either) & (root[rows][:, None] != root[columns]))
     pairs = np.c_[rows[left], columns[right]]
-    return pairs[np.unique(np.sort(root[pairs], axis=1), axis=0, return_index=True)[1]] if len(pairs) else pairs
+    return pairs[_forest(root[pairs])]
+
+
+def _forest(links: np.ndarray) -> np.ndarray:
+    """Places of links that connect all that ``links`` connect, without any that closes a circle.
+
+    A group of alike nodes has as many links as pairs, but needs fewer than it has nodes. In each
+    step every tree hangs on the smallest of its smaller neighbours, if it has one.
+    """
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, tree, place, needed = ends.reshape(-1, 2), np.arange(len(nodes)), np.arange(len(links)), []
+    while True:
+        low, high = np.sort(tree[ends[place]], axis=1).T
+        apart = np.flatnonzero(low != high)
+        if not len(apart):
+            return np.concatenate([place[:0], *needed])
+        apart = apart[np.argsort(low[apart], kind="stable")]
+        place, low = place[apart], low[apart]
+        hung, first = np.unique(high[apart], return_index=True)
+        needed.append(place[first])
+        above = np.arange(len(nodes))
+        above[hung] = low[first]
+        while (above != above[above]).any():
+            above = above[above]
+        tree = above[tree]

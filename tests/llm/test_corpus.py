@@ -70,6 +70,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, size, percent
     assert sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in got) == want
 
 
+def test_many_alike_texts_need_few_links():
+    sets = [np.arange(100, dtype=np.uint64) if i % 2 else np.arange(200, 300, dtype=np.uint64) for i in range(60)]
+    every = np.ones(len(sets), bool)
+    links = near_duplicates._links(sets, every, every, np.random.default_rng(2).permutation(60), 80)
+    assert len(links) == 58  # a tree over each half
+    reached = {0, 1}
+    for _ in sets:
+        reached |= {int(x) for a, b in links if {int(a), int(b)} & reached for x in (a, b)}
+    assert reached == set(range(60)) and all(a % 2 == b % 2 for a, b in links)
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501), (7, 7)], "a long, b long")
