@@ -9,8 +9,10 @@ From these offsets a reader decodes all stretches of a block side by side with o
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -34,19 +36,69 @@ CHECKPOINT_TOKENS = 256
 #: so a text falls into words that begin with their white space and are encoded alone.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: A space inside white space or at its end belongs to what is before it, unless a word follows.
+_SPACE_WITHIN = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")
+#: Latin letters, and ASCII punctuation behind them.
+_LETTERS, _MARKS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af", r"!-/:-@\[-`{-~"
+_PLAIN = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_PLAIN_PART = re.compile(f" ?[{_LETTERS}]*[{_MARKS}]*")
+_NOTHING = re.compile("(?!)")
 
 _ENCODED = "part int, doc_id long, start long, ids binary"
 _BLOCKS = "start long, doc_ids array<long>, lengths array<int>, offsets binary, bits binary"
 _CODES = "id int, length int"
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+class TextEncoder:
+    """Encodes texts word by word and keeps the ids of words that it has met.
+
+    Most words are letters, perhaps with punctuation behind them. The tokenizer splits those two
+    apart, so letters are looked up without it and given straight to the tokenizer's model.
+    """
 
-    encode = Tokenizer.from_str(tokenizer).encode
-    return WordCache(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes(), KEPT_WORDS)
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        settings = json.loads(tokenizer)
+        split = settings["pre_tokenizer"] or {}
+        by_bytes = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
+        clear = not any(_PLAIN_PART.fullmatch(t["content"]) for t in settings["added_tokens"])
+        self.plain = _PLAIN if by_bytes and clear and not settings["normalizer"] else _NOTHING
+        letters = [chr(c) for c in range(0x2B0) if _PLAIN.fullmatch(chr(c))] if self.plain is _PLAIN else []
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in [" ", *letters]}
+        self.words = WordCache(self._word, KEPT_WORDS // 4)
+        self.after_space = WordCache(self._after_space, KEPT_WORDS)
+
+    def _word(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _after_space(self, word: str) -> bytes:
+        """Ids of one space and ``word``."""
+        if found := self.plain.fullmatch(word):
+            letters, marks = found.groups()
+            if marks:
+                return self.after_space[letters] + self.words[marks]
+            ids = [t.id for t in self.model.tokenize(f" {word}".translate(self.spelling))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+        first, *rest = _WORDS.findall(word) or [""]
+        if rest:
+            return self.after_space[first] + b"".join(map(self.words.__getitem__, rest))
+        return self._word(f" {word}")
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit integers."""
+        if _SPACE_WITHIN.search(text):
+            return b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
+        first, *rest = text.split(" ")
+        return b"".join([*map(self.words.__getitem__, _WORDS.findall(first)), *map(self.after_space.__getitem__, rest)])
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> TextEncoder:
+    return TextEncoder(tokenizer)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -61,11 +113,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc
     schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, part, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 some = b.slice(at, 500)
-                ids = [b"".join(map(known.__getitem__, _WORDS.findall(text or ""))) + end for text in some.column(1).to_pylist()]
+                ids = [encoder.encode(text or "") + end for text in some.column(1).to_pylist()]
                 ends = start + np.cumsum([len(x) // 4 for x in ids])
                 yield batch(schema, np.full(len(ids), part), some.column(0), np.r_[start, ends[:-1]], ids)
                 start = int(ends[-1])
@@ -162,10 +214,9 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, id_column:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for b in batches:
-            for ids in b.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                total = np.r_[total, np.zeros(max(0, len(found) - len(total)), np.int64)]
-                total[: len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(b.column(0).to_pylist()), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": seen.astype(np.int32), "n": total[seen]})
 

@@ -19,7 +19,7 @@ from recenzo.llm.near_duplicates import link_near_duplicates
 from recenzo.llm.passages import remove_repeats
 from recenzo.llm.pieces import encode_pieces
 from recenzo.llm.queries import tokenizer_file
-from recenzo.llm.token_files import canonical_codes, code_lengths, decode_table, pack, read_token_file, unpack, write_token_file
+from recenzo.llm.token_files import TextEncoder, canonical_codes, code_lengths, decode_table, pack, read_token_file, unpack, write_token_file
 from recenzo.llm.toxicity import learn_toxicity, score_toxicity
 from recenzo.llm.url_lists import judge_captures
 from recenzo.llm.vector_forest import nearest_vectors
@@ -123,6 +123,24 @@ def test_token_file_round_trip(spark, docs, texts, tmp_path):
         place += len(ids)
 
 
+def test_words_are_encoded_as_in_their_text():
+    encoder = TextEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    draw = random.Random(3)
+    parts = [*"    \n\t\r\x85\u3000\x1caBéßʯǀʰ×ª²½7٣Ж語.,'_$|", "'s", "don't", "the", "<|endoftext|>", "\u0301", "\u200b", "😀"]
+    for text in ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_punctuation_does_not_make_a_new_word():
+    encoder = TextEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    text = "a first. second! third, first, fourth"
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.encode("a , . !")
+    encoder.encode("a first, second. third!")
+    encoder.tokenizer = None  # from here on only known words and the model can help
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
+
+
 def test_codes_of_skewed_counts():
     counts = np.array([0, 1, 1, 2, 3, 5, *(1 << np.arange(3, 40))])
     lengths = code_lengths(counts)
