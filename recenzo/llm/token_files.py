@@ -12,9 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,76 +24,139 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recenzo.llm.tables import batch, id_and_text, saved
-from recenzo.llm.word_cache import WordCache
+from recenzo.llm.word_cache import LONGEST
+from recenzo.llm.words import portions
 
 END_ID = 0
-KEPT_WORDS = 1_200_000
+KEPT_WORDS = 1_000_000
+#: Bytes of texts that are encoded together.
+ENCODED_BYTES = 8 << 20
 LONGEST_CODE = 16
 BLOCK_TOKENS = 1 << 18
 CHECKPOINT_TOKENS = 256
 
-#: Unicode white space. A token never joins other text with white space that follows it,
-#: so a text falls into words that begin with their white space and are encoded alone.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: A space inside white space or at its end belongs to what is before it, unless a word follows.
-_SPACE_WITHIN = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")
-#: Latin letters, and ASCII punctuation behind them.
-_LETTERS, _MARKS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af", r"!-/:-@\[-`{-~"
-_PLAIN = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
-_PLAIN_PART = re.compile(f" ?[{_LETTERS}]*[{_MARKS}]*")
-_NOTHING = re.compile("(?!)")
-
-_ENCODED = "part int, doc_id long, start long, ids binary"
+#: Latin letters alone, perhaps behind a space.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u02af"
+_PLAIN = re.compile(f" ?[{_LETTERS}]+")
+
+_BYTES = np.arange(256)
+_LETTER = (_BYTES | 32 >= ord("a")) & (_BYTES | 32 <= ord("z"))
+_VISIBLE = (_BYTES > 32) & (_BYTES < 127)
+#: First bytes of two-byte characters that are all letters but for the signs of multiplication and division.
+_LETTER_LEAD = (_BYTES >= 0xC3) & (_BYTES <= 0xC9) | (_BYTES == 0xD0)
+#: First bytes of characters none of which is white space.
+_NO_SPACE = _VISIBLE | (_BYTES >= 0xC3) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3])
+
+_ENCODED = "part int, doc_id long, start long, stop long, ids binary, counts binary"
 _BLOCKS = "start long, doc_ids array<long>, lengths array<int>, offsets binary, bits binary"
 _CODES = "id int, length int"
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Where texts may be cut so that a byte-level tokenizer gives the parts the ids that they have in the whole.
+
+    It always splits before a space that a visible character follows, between a letter and a
+    mark or digit behind it, and around a single line break between visible characters.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data) < 3:
+        return cut
+    at, visible, follows = data[1:-1], _VISIBLE[data], _NO_SPACE[data[2:]]
+    cut[1:-2] = (at == 32) & follows
+    line = np.flatnonzero((at == 10) & visible[:-2] & follows) + 1
+    cut[line] = cut[line + 1] = True
+    letter = _LETTER[data]
+    mark = visible & ~letter
+    letter[1:] |= (data[1:] >= 0x80) & _LETTER_LEAD[data[:-1]] & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    cut[1:-1] |= letter[:-1] & mark[1:]
+    return cut
+
+
 class TextEncoder:
-    """Encodes texts word by word and keeps the ids of words that it has met.
+    """Encodes texts in small parts, each distinct part of many texts once, and keeps the ids of parts that it has met.
 
-    Most words are letters, perhaps with punctuation behind them. The tokenizer splits those two
-    apart, so letters are looked up without it and given straight to the tokenizer's model.
+    Most parts are words of letters alone, which go straight to the tokenizer's model, many at once.
+    Texts are encoded whole if they hold special tokens, or if the tokenizer is not a plain byte-level one.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.model = self.tokenizer.model
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(" ")
         settings = json.loads(tokenizer)
         split = settings["pre_tokenizer"] or {}
         by_bytes = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space", True)
-        clear = not any(_PLAIN_PART.fullmatch(t["content"]) for t in settings["added_tokens"])
-        self.plain = _PLAIN if by_bytes and clear and not settings["normalizer"] else _NOTHING
-        letters = [chr(c) for c in range(0x2B0) if _PLAIN.fullmatch(chr(c))] if self.plain is _PLAIN else []
-        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in [" ", *letters]}
-        self.words = WordCache(self._word, KEPT_WORDS // 4)
-        self.after_space = WordCache(self._after_space, KEPT_WORDS)
-
-    def _word(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _after_space(self, word: str) -> bytes:
-        """Ids of one space and ``word``."""
-        if found := self.plain.fullmatch(word):
-            letters, marks = found.groups()
-            if marks:
-                return self.after_space[letters] + self.words[marks]
-            ids = [t.id for t in self.model.tokenize(f" {word}".translate(self.spelling))]
-            return struct.pack(f"<{len(ids)}I", *ids)
-        first, *rest = _WORDS.findall(word) or [""]
-        if rest:
-            return self.after_space[first] + b"".join(map(self.words.__getitem__, rest))
-        return self._word(f" {word}")
+        self.by_parts = by_bytes and not settings["normalizer"]
+        self.special = [t["content"].encode() for t in settings["added_tokens"]]
+        if self.by_parts:
+            letters = [c for c in map(chr, range(0x2B0)) if _PLAIN.fullmatch(c)]
+            self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in [" ", "\n", *letters]}
+            # No plain word has a line break, so its token tells where the next word begins.
+            self.line = self.tokenizer.token_to_id(self.spelling[10])
+            self.spelling[10] = f" {self.spelling[10]} "
+        #: Ids take two bytes where the vocabulary allows it.
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.words: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new ``words``."""
+        plain = [w for w in words if _PLAIN.fullmatch(w)] if self.by_parts else []
+        for at in range(0, len(plain), 10_000):
+            some = plain[at : at + 10_000]
+            found = self.model.encode_batch_fast(["\n".join(some).translate(self.spelling)], add_special_tokens=False)[0]
+            ids = np.array([*found.ids, self.line], self.kind)
+            ends = np.flatnonzero(ids == self.line)
+            raw, bounds = ids.tobytes(), zip([0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True)
+            self.words.update(zip(some, [raw[i * ids.itemsize : j * ids.itemsize] for i, j in bounds], strict=True))
+        for word in words:
+            if word not in self.words:
+                self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def _parts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Bounds of the parts of all texts."""
+        cut = _cuts(data) if self.by_parts else np.zeros(len(data) + 1, bool)
+        last = offsets[1:][np.diff(offsets) > 0] - 1
+        cut[last[data[last] <= 32]] = False  # what follows a text's last space is another text
+        raw = data.tobytes()
+        for token in self.special if self.by_parts else []:
+            at = raw.find(token)
+            while at >= 0:
+                text = np.searchsorted(offsets, at, "right")
+                cut[offsets[text - 1] : offsets[text]] = False
+                at = raw.find(token, offsets[text])
+        cut[offsets] = True
+        return np.flatnonzero(cut)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For portions of texts: the ids of all, and the bounds of each text's."""
+        for _, _, data, offsets in portions(texts, ENCODED_BYTES):
+            bounds = self._parts(data, offsets)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
+            parts = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).dictionary_encode()
+            words = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+            if len(self.words) >= KEPT_WORDS:
+                self.words.clear()
+            known = [*map(self.words.get, words)]
+            new = [w for w, ids in zip(words, known, strict=True) if ids is None]
+            self._learn(new)
+            known = [self.words[w] if ids is None else ids for w, ids in zip(words, known, strict=True)]
+            for word in new:
+                if len(word) > LONGEST:
+                    del self.words[word]
+            size = np.fromiter(map(len, known), np.int64, len(known)) // self.kind.itemsize
+            part = parts.indices.to_numpy()
+            ends = np.r_[0, np.cumsum(size[part])]
+            place = np.repeat((np.cumsum(size) - size)[part] - ends[:-1], size[part])
+            place += np.arange(len(place))
+            yield np.frombuffer(b"".join(known), self.kind)[place], ends[np.searchsorted(bounds, offsets)]
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit integers."""
-        if _SPACE_WITHIN.search(text):
-            return b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
-        first, *rest = text.split(" ")
-        return b"".join([*map(self.words.__getitem__, _WORDS.findall(first)), *map(self.after_space.__getitem__, rest)])
+        return b"".join(ids.astype("<u4").tobytes() for ids, _ in self.encode_all(pa.array([text])))
 
 
 @lru_cache(maxsize=1)
@@ -104,23 +167,27 @@ def _encoder(tokenizer: str) -> TextEncoder:
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every whole text, sorted by document id, each text followed by the end id.
 
-    ``tokenizer_file`` is read on the driver; it must be a byte-level tokenizer that splits
-    off words with the white space before them. Returns the partition, the document's id,
-    the tokens before it in the partition, and its ids as little-endian 32-bit integers.
+    ``tokenizer_file`` is read on the driver. Returns the partition, the document's id, the
+    tokens of the partition before it and up to its end, and its ids as little-endian
+    integers of two or four bytes. Every so many documents, ``counts`` has how often each
+    id, from 0 on, occurs in them; it is null in the other rows.
     """
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([END_ID], "<u4").tobytes()
-    schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
+    schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                some = b.slice(at, 500)
-                ids = [encoder.encode(text or "") + end for text in some.column(1).to_pylist()]
-                ends = start + np.cumsum([len(x) // 4 for x in ids])
-                yield batch(schema, np.full(len(ids), part), some.column(0), np.r_[start, ends[:-1]], ids)
-                start = int(ends[-1])
+            row = 0
+            for ids, bounds in encoder.encode_all(b.column(1)):
+                rows, raw, end = len(bounds) - 1, ids.tobytes(), np.array([END_ID], ids.dtype).tobytes()
+                texts = [raw[i:j] + end for i, j in pairwise((ids.itemsize * bounds).tolist())]
+                stops = start + bounds + np.arange(rows + 1)
+                counts = np.bincount(ids, minlength=END_ID + 1)
+                counts[END_ID] += rows
+                counted = [*[None] * (rows - 1), counts.astype("<i8").tobytes()]
+                yield batch(schema, np.full(rows, part), b.column(0).slice(row, rows), stops[:-1], stops[1:], texts, counted)
+                row, start = row + rows, int(stops[-1])
 
     rows = id_and_text(docs, id_column, text_column)
     return rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(encode, _ENCODED)
@@ -214,18 +281,20 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, id_column:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for b in batches:
-            found = np.bincount(np.frombuffer(b"".join(b.column(0).to_pylist()), "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+            for counts in b.column(0).to_pylist():
+                found = np.frombuffer(counts, "<i8").copy()
+                longer, shorter = (found, total) if len(found) > len(total) else (total, found)
+                longer[: len(shorter)] += shorter
+                total = longer
         seen = np.flatnonzero(total)
         yield pa.record_batch({"id": seen.astype(np.int32), "n": total[seen]})
 
-    counted = encoded.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n")).toArrow()  # the vocabulary at most
+    counted = encoded.select("counts").filter("counts IS NOT NULL").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n")).toArrow()  # the vocabulary at most
     counts = np.zeros(int(max([0, *counted["id"].to_pylist()])) + 1, np.int64)
     counts[counted["id"].to_numpy()] = counted[1].to_numpy()
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
-    sizes = encoded.groupBy("part").agg(F.max(F.col("start") + F.length("ids") / 4).cast("long")).orderBy("part").collect()  # one row a partition
+    sizes = encoded.groupBy("part").agg(F.max("stop")).orderBy("part").collect()  # one row a partition
     before = dict(zip([r[0] for r in sizes], np.cumsum([0, *[r[1] for r in sizes]]).tolist(), strict=False))
     schema = pa.schema([("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("offsets", pa.binary()), ("bits", pa.binary())])
 
@@ -236,7 +305,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, id_column:
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, follows, ids, texts, size = 0, -1, [], [], 0
         for b in batches:
-            for part, doc, start, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), b.column(2).to_pylist(), b.column(3), strict=True):
+            for part, doc, start, stop, text in zip(*(b.column(i).to_pylist() for i in range(5)), strict=True):
+                size_of_id = len(text) // (stop - start)
                 start += before[part]
                 if texts and (size >= BLOCK_TOKENS or start != follows):
                     yield block(first, ids, texts)
@@ -244,7 +314,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, id_column:
                 if not texts:
                     first = start
                 ids.append(doc)
-                texts.append(np.frombuffer(text.as_buffer(), "<u4"))
+                texts.append(np.frombuffer(text, f"<u{size_of_id}"))
                 size += len(texts[-1])
                 follows = start + len(texts[-1])
         if texts:
@@ -253,7 +323,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, id_column:
     used = np.flatnonzero(lengths)
     spark = docs.sparkSession
     spark.createDataFrame([(int(i), int(lengths[i])) for i in used], _CODES).coalesce(1).write.parquet(f"{path}/codes")
-    encoded.mapInArrow(pack_blocks, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    encoded.select("part", "doc_id", "start", "stop", "ids").mapInArrow(pack_blocks, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,6 +142,33 @@ def test_punctuation_does_not_make_a_new_word():
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
 
 
+def test_words_of_many_texts_are_encoded_once():
+    encoder = TextEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    learned, learn = [], encoder._learn
+    encoder._learn = lambda words: (learned.extend(words), learn(words))
+    texts = ["one two. One", None, "", "a two,\none", "7 <|endoftext|>"] * 50
+    [(ids, bounds)] = encoder.encode_all(pa.array(texts))
+    for text, start, stop in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[start:stop].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert sorted(learned) == sorted(["one", " two", ".", " One", "a", ",", "\n", "7 <|endoftext|>"])
+
+
+def test_texts_side_by_side_are_encoded_as_alone():
+    from tokenizers import Tokenizer, models, pre_tokenizers, trainers
+
+    draw = random.Random(4)
+    parts = [*"    \n\n\t\xa0aé×7٣語.'", "'s", "the", "<end>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 9))) for _ in range(5000)]
+    tokenizer = Tokenizer(models.BPE())
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    # Its vocabulary has runs of white space, which must not be cut.
+    tokenizer.train_from_iterator(texts, trainers.BpeTrainer(vocab_size=500, initial_alphabet=pre_tokenizers.ByteLevel.alphabet(), special_tokens=["<end>"], show_progress=False))
+    assert tokenizer.token_to_id("ĠĠ") and tokenizer.token_to_id("ĊĊ")
+    [(ids, bounds)] = TextEncoder(tokenizer.to_str()).encode_all(pa.array(texts))
+    for text, start, stop in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[start:stop].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_codes_of_skewed_counts():
     counts = np.array([0, 1, 1, 2, 3, 5, *(1 << np.arange(3, 40))])
     lengths = code_lengths(counts)
