@@ -32,6 +32,8 @@ SAMPLE_ROWS = 20_000
 #: Features that tell most about the label; only they carry weight.
 KEPT_FEATURES = 1024
 STEPS = 100
+#: Bytes of texts whose runs are found at once; working arrays take some 60 times as much.
+TEXT_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -75,6 +77,12 @@ def _features(data: np.ndarray, offsets: np.ndarray, run: int, kept: np.ndarray
     return pairs >> FEATURE_BITS, pairs & (FEATURES - 1)
 
 
+def _text_features(texts: pa.Array, run: int, kept: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For portions of texts: first row, row after the last, and text number and feature of their distinct runs."""
+    for start, stop, data, offsets in portions(texts, TEXT_BYTES):
+        yield start, stop, *_features(data, offsets, run, kept)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> Classifier:
     """Fit on at most ``SAMPLE_ROWS`` labelled rows of ``docs``, with their whole texts.
 
@@ -112,8 +120,7 @@ def _fit_runs(learned: DataFrame, rows: np.ndarray, run: int) -> tuple[float, Cl
         seen = np.zeros((2 * FOLDS, FEATURES), np.int32)
         for b in batches:
             parts = b.column(1).to_numpy()
-            for start, stop, data, offsets in portions(b.column(0)):
-                text, feature = _features(data, offsets, run)
+            for start, stop, text, feature in _text_features(b.column(0), run):
                 np.add.at(seen, (parts[start:stop][text], feature), 1)
         found = np.flatnonzero(seen.any(0)).astype(np.int32)
         for at in range(0, len(found), 1 << 16):
@@ -144,8 +151,7 @@ def _fit_runs(learned: DataFrame, rows: np.ndarray, run: int) -> tuple[float, Cl
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for start, stop, data, offsets in portions(b.column(0)):
-                text, feature = _features(data, offsets, run, kept)
+            for start, stop, text, feature in _text_features(b.column(0), run, kept):
                 first = np.searchsorted(text, np.arange(stop - start + 1)).astype(np.int32)
                 yield pa.record_batch({"part": b.column(1).slice(start, stop - start), "features": pa.ListArray.from_arrays(first, feature.astype(np.int32))})
 
@@ -202,8 +208,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text_column: str = "
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             margins = np.full(b.num_rows, bias)
-            for start, stop, data, offsets in portions(b.column(place)):
-                text, feature = _features(data, offsets, run, kept)
+            for start, stop, text, feature in _text_features(b.column(place), run, kept):
                 margins[start:stop] += np.bincount(text, weights[feature], stop - start)
             yield b.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(margins, -700, 700)))))
 
